@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcast.operators import alerts, currency, history as H, listings as L, periods
+from tourcast.operators import alerts, currency, history as H, listings as L, periods, ranking
 from tourcast.tables import read_table
 
 
@@ -130,3 +130,15 @@ def month_over_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_moving_average_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.review_moving_average(_primary(spark, tables_dir))
+
+
+def vantage_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.vantage_coverage(_listings(spark, tables_dir))
+
+
+def position_by_country_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.position_by_country(_listings(spark, tables_dir))
+
+
+def position_consistency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.position_consistency(ranking.position_by_country(_listings(spark, tables_dir)))
