@@ -19,7 +19,7 @@ def vantage_coverage(listings: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("vantage")).alias("shown_in"),
         F.count(F.lit(1)).alias("appearances"),
         F.min("position").alias("best_position"), F.max("position").alias("worst_position"))
-    return per_url.select("url", "shown_in", F.array_sort(F.array_except(everywhere, F.col("shown_in"))).alias("missing_in"),
+    return per_url.select("url", "shown_in", F.sort_array(F.array_except(everywhere, F.col("shown_in"))).alias("missing_in"),
                           "appearances", "best_position", "worst_position")
 
 
