@@ -234,3 +234,96 @@ def collection_volume_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_layers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _t(spark, tables_dir, "listings_raw")
     return audit.audit_layers(raw, L.refined(raw))
+
+
+# Reference SQL (DuckDB, tables as views by name) for the results above that SQL states directly.
+
+SUPPLIER_STATS_SQL = """
+SELECT supplier, count(DISTINCT uid) AS products, min(review_count) AS min_reviews,
+       max(review_count) AS max_reviews, avg(review_count) AS mean_reviews
+FROM registry WHERE supplier_status = 'found' AND supplier IS NOT NULL GROUP BY supplier
+"""
+
+SUPPLIER_SITE_MATRIX_SQL = """
+SELECT supplier,
+  count(DISTINCT uid) FILTER (WHERE site = 'GYG') AS gyg,
+  count(DISTINCT uid) FILTER (WHERE site = 'Viator') AS viator,
+  count(DISTINCT uid) FILTER (WHERE site = 'Tripadvisor') AS tripadvisor,
+  count(DISTINCT uid) FILTER (WHERE site = 'Musement') AS musement,
+  count(DISTINCT uid) FILTER (WHERE site = 'Headout') AS headout,
+  count(DISTINCT uid) FILTER (WHERE site = 'Civitatis') AS civitatis,
+  count(DISTINCT uid) AS total
+FROM registry WHERE supplier_status = 'found' AND supplier IS NOT NULL GROUP BY supplier
+"""
+
+COLLECTION_VOLUME_SQL = """
+SELECT city, sum(CASE WHEN kind = 'global' THEN 25 ELSE 2 END) AS pages_per_day,
+       sum(CASE WHEN kind = 'global' THEN 25 ELSE 2 END) * 25 AS credits_per_day,
+       sum(CASE WHEN kind = 'global' THEN 25 ELSE 2 END) * 25 * 30 AS credits_per_month
+FROM links WHERE site = 'Viator' AND (run = 1 OR coalesce(priority, 0) > 0) GROUP BY city
+"""
+
+MARGINAL_HORIZONS_SQL = """
+WITH m AS (
+  SELECT plan_line_id, days_future,
+         coalesce(max(days_future) OVER (PARTITION BY viewer, activity ORDER BY days_future, line_no, plan_line_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start_day
+  FROM plan_lines)
+SELECT plan_line_id, start_day, greatest(days_future - start_day, 0) AS paid_days FROM m
+"""
+
+PRICE_PLAN_LINES_SQL = """
+WITH m AS (
+  SELECT *, coalesce(max(days_future) OVER (PARTITION BY viewer, activity ORDER BY days_future, line_no, plan_line_id
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start_day
+  FROM plan_lines),
+tiers(lo, hi, factor) AS (VALUES (1, 5, 2.8), (6, 14, 1.5), (15, 30, 1.25), (31, 60, 0.8), (61, 180, 0.75),
+                                (181, 365, 1.0)),
+w AS (
+  SELECT m.plan_line_id, sum(greatest(least(least(m.days_future, 365), t.hi) - greatest(m.start_day + 1, t.lo) + 1, 0)
+                             * t.factor) AS weight
+  FROM m, tiers t GROUP BY m.plan_line_id)
+SELECT m.plan_line_id, m.viewer, m.activity, m.start_day,
+       round_even(w.weight * m.lang_count * m.adults_count * m.refreshes_per_month * 6 * 0.001984161851851852, 4)
+         AS cost_eur
+FROM m JOIN w USING (plan_line_id)
+"""
+
+OVERDUE_SUBSCRIPTIONS_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN regexp_matches(trim(substr(next_run, 1, 10)), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                 THEN TRY_CAST(trim(substr(next_run, 1, 10)) AS DATE) END AS next_run_date
+  FROM subscriptions)
+SELECT site, url, adults, language, frequency_type, viewer, next_run_date FROM s
+WHERE next_run_date <= DATE '2024-07-01'
+"""
+
+PENDING_SUPPLIERS_SQL = """
+SELECT uid, site, url FROM registry r
+WHERE supplier_status = 'ToDo'
+  AND NOT EXISTS (SELECT 1 FROM captured_pages p WHERE p.page_kind = 'product' AND lower(p.url) = lower(r.url))
+"""
+
+LATEST_PARTITION_SQL = """
+SELECT site, uid, url, captured_at, travel_date, language, adults FROM quotes_raw
+WHERE CAST(captured_at AS DATE) = (SELECT max(CAST(captured_at AS DATE)) FROM quotes_raw)
+"""
+
+COMPACT_QUOTES_SQL = """
+SELECT site, uid, url, viewer, captured_at, travel_date, tour_option, time_range, price_per_person, total_price,
+       language, adults
+FROM quotes_raw WHERE CAST(captured_at AS DATE) = DATE '2024-07-01' AND language = 'en' AND adults = 2
+"""
+
+PENDING_LINKS_SQL = """
+WITH a AS (SELECT * FROM links WHERE run = 1 OR coalesce(priority, 0) > 0),
+p AS (SELECT * FROM (
+        SELECT link_id, page, products_collected,
+               row_number() OVER (PARTITION BY link_id ORDER BY logged_at DESC, entry_id DESC) AS rn
+        FROM progress WHERE snapshot_date = DATE '2024-07-01') WHERE rn = 1)
+SELECT a.link_id, a.site, a.url, coalesce(p.page, 0) + 1 AS resume_page
+FROM a LEFT JOIN p USING (link_id)
+WHERE NOT (coalesce(p.page >= CASE WHEN lower(a.category) = 'global' THEN 25 ELSE 2 END, false)
+           OR (a.site = 'Tripadvisor'
+               AND coalesce(p.products_collected >= a.total_products OR p.products_collected > 600, false)))
+"""
