@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcast.operators import history as H, listings as L, periods, report as RP
+from tourcast.session import materialize
 from tourcast.tables import read_table
 
 
@@ -13,7 +14,7 @@ def _report_parts(spark: SparkSession, tables_dir: str, as_of: str):
     listings = L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True)
     requests = read_table(spark, tables_dir, "report_requests")
     rows = periods.history_for_requests(listings, requests, as_of)
-    clean = H.clean_history(rows, read_table(spark, tables_dir, "links"), RP.REQUEST_KEYS)
+    clean = materialize(H.clean_history(rows, read_table(spark, tables_dir, "links"), RP.REQUEST_KEYS))
     report = RP.product_report(clean, RP.REQUEST_KEYS)
     info = periods.open_requests(requests).select("request_id", "viewer", "email", "period")
     return listings, report, info
@@ -28,7 +29,7 @@ def product_history_report_query(spark: SparkSession, tables_dir: str, as_of: st
 def product_insights_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finding sentences for every product over its whole history."""
     listings = L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True)
-    clean = H.clean_history(listings, read_table(spark, tables_dir, "links"))
+    clean = materialize(H.clean_history(listings, read_table(spark, tables_dir, "links")))
     report = RP.product_report(clean, H.PRODUCT)
     return RP.product_insights(report, RP.product_currency(listings))
 
