@@ -12,7 +12,6 @@ def spark():
                             extra={"spark.ui.showConsoleProgress": "false"})
     if not session.conf.get("spark.checkpoint.dir", None):
         base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", base)
         session.sparkContext.setCheckpointDir(base)
     session.sparkContext.setLogLevel("ERROR")
     yield session
