@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,27 @@ def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str])
 def literal_table(spark, rows, schema: str) -> DataFrame:
     """A small fixed lookup table (a few dozen rows at most), safe to broadcast."""
     return F.broadcast(spark.createDataFrame(rows, schema))
+
+
+def rank_in_groups(df: DataFrame, groups: Sequence[str], order: str, name: str = "rank",
+                   block: int = 1 << 16) -> DataFrame:
+    """Add ``name``: the 1-based row number of each row within ``groups`` by ``order``.
+
+    ``order`` is an integer column, unique within a group.  Rows are numbered
+    inside blocks of ``block`` consecutive ``order`` values by a window that
+    never holds more than one block, and each block is offset by the row
+    counts of the group's earlier blocks (a small table of counts per block).
+    So a group with a large share of all rows is numbered by many tasks, not
+    gathered in one.  NULL group values form their own group.
+    """
+    groups = list(groups)
+    key = F.struct(*[F.col(c) for c in groups], F.floor(F.col(order) / block).alias("_blk"))
+    tagged = df.withColumn("_gb", key)
+    counts = tagged.groupBy("_gb").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(*[F.col(f"_gb.{c}") for c in groups]).orderBy(F.col("_gb._blk"))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_gb", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_gb").orderBy(order))
+    return (tagged.withColumn("_local", local).join(offsets, "_gb")
+            .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
+            .drop("_gb", "_off", "_local"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourcast.functions import dates, keys, text
-from tourcast.operators.common import trim_ws
+from tourcast.operators.common import rank_in_groups, trim_ws
 
 HEADER_TITLE = "Tytul"
 
@@ -96,11 +96,10 @@ def refined(raw: DataFrame, keep_text: bool = False) -> DataFrame:
 def assign_positions(listings: DataFrame) -> DataFrame:
     """1-based arrival rank within (site, day, city, raw category).
 
-    A group is one day's result list for one link, so its size is bounded by
-    the collection's page caps; the window never sees more than one list.
+    Numbered in blocks of arrival order (``rank_in_groups``), so even a
+    result list holding a large share of all rows is ranked by many tasks.
     """
-    w = Window.partitionBy("site", "snapshot_date", "city", "category_raw").orderBy("ingest_seq")
-    return listings.withColumn("rank", F.row_number().over(w))
+    return rank_in_groups(listings, ["site", "snapshot_date", "city", "category_raw"], "ingest_seq")
 
 
 def restamp_dates(raw: DataFrame) -> DataFrame:

@@ -68,8 +68,13 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write partitioned Parquet, replacing only the partitions present in ``df``."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    """Write partitioned Parquet, replacing only the partitions present in ``df``.
+
+    Rows are rebalanced by the partition columns, so each folder gets few
+    files, while adaptive execution splits a partition value that holds a
+    large share of the rows over several writer tasks.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 

@@ -47,7 +47,7 @@ def _process_batch(spark: SparkSession, seen_path: str, refined_path: str, quara
         seen = (spark.read.schema(f"{RAW_SCHEMA}, day string, batch_id int").parquet(seen_path)
                 .filter(F.col("day").isin(days)).drop("day", "batch_id"))
         good, bad = L.refine_listings(seen)
-        (good.select(*REFINED_COLUMNS).repartition("site", "snapshot_date").write.mode("overwrite")
+        (good.select(*REFINED_COLUMNS).hint("rebalance", "site", "snapshot_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("site", "snapshot_date")
          .parquet(refined_path))
         (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
