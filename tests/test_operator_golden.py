@@ -187,3 +187,17 @@ def test_billing_lines(spark):
     assert totals[("w", None)].cost_eur == round(6.0715 + 1.4524 + 1.0893, 4)
     assert totals[("w", None)].budget_eur == 10.0 and totals[("w", None)].within_budget is True
     assert totals[("w", "b")].within_budget is None and totals[("v", None)].within_budget is None
+
+
+def test_union_sites_and_dedupe(spark):
+    from tourcast.operators.common import dedupe, union_sites
+    gyg = spark.createDataFrame([("u1", 10), ("u1", 10), ("u2", 5)], "url string, price int")
+    viator = spark.createDataFrame([("v1", "x")], "url string, city string")
+    both = union_sites({"GYG": gyg, "Viator": viator})
+    assert sorted(tuple(r) for r in both.select("site", "url", "price", "city").collect()) == [
+        ("GYG", "u1", 10, None), ("GYG", "u1", 10, None), ("GYG", "u2", 5, None), ("Viator", "v1", None, "x")]
+    assert union_sites({"GYG": gyg, "Viator": viator}, distinct=True).count() == 3
+    rows = spark.createDataFrame([("a", 3, "late"), ("a", 1, "early"), ("b", 2, "only")], "k string, seq int, v string")
+    assert sorted(tuple(r) for r in dedupe(rows, ["k"], ["seq"]).collect()) == [("a", 1, "early"), ("b", 2, "only")]
+    assert sorted(tuple(r) for r in dedupe(rows, ["k"], ["seq"], keep="last").collect()) == [
+        ("a", 3, "late"), ("b", 2, "only")]

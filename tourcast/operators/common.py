@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,29 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
             .select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in rest]))
 
 
+def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], keep: str = "first") -> DataFrame:
+    """Keep the ``first`` or ``last`` row per key by ``order`` (see :func:`keep_first`)."""
+    if keep not in ("first", "last"):
+        raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
+    return keep_first(df, keys, order, last=keep == "last")
+
+
+def union_sites(frames: Mapping[str, DataFrame], distinct: bool = False) -> DataFrame:
+    """Stack per-site tables by column name, tagging each row with its ``site``.
+
+    Columns a table lacks are NULL.  With ``distinct``, rows that are equal in
+    every column (site included) are kept once; that is one shuffle on all
+    columns, combined map-side.
+    """
+    if not frames:
+        raise ValueError("no tables to stack")
+    out = None
+    for site, df in frames.items():
+        tagged = df.drop("site").withColumn("site", F.lit(site))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out.distinct() if distinct else out
+
+
 def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
     for c in cols:

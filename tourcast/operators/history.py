@@ -68,6 +68,16 @@ def remove_price_outliers(rows: DataFrame, keys: Sequence[str] = PRODUCT) -> tup
     return flagged.filter("kept").drop("kept"), flagged.filter(~F.col("kept")).drop("kept")
 
 
+def apply_discounts(rows: DataFrame) -> DataFrame:
+    """``price`` is the sale price where there is one, else the list price; ``discounted`` flags a sale.
+
+    Rows with no date or no price left are dropped.
+    """
+    return (rows.withColumn("price", F.coalesce("sale_price", "list_price"))
+            .withColumn("discounted", F.col("sale_price").isNotNull())
+            .filter(F.col("snapshot_date").isNotNull() & F.col("price").isNotNull()))
+
+
 def clean_history(listings: DataFrame, links: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """The cleaned history every statistic reads.
 
@@ -80,8 +90,7 @@ def clean_history(listings: DataFrame, links: DataFrame, keys: Sequence[str] = P
                            & F.col("list_price").isNotNull())
     kept, _ = remove_price_outliers(base, keys)
     cat = map_categories(kept, links)
-    priced = (cat.withColumn("price", F.coalesce("sale_price", "list_price"))
-              .withColumn("discounted", F.col("sale_price").isNotNull()))
+    priced = apply_discounts(cat)
     cols = list(dict.fromkeys([*keys, "ingest_seq", "url", "title", "category", "snapshot_date",
                                "position", "list_price", "price", "discounted",
                                "review_count", "booked"]))

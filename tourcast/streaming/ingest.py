@@ -39,7 +39,7 @@ def _process_batch(spark: SparkSession, seen_path: str, refined_path: str, quara
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[c.split()[0] for c in RAW_SCHEMA.split(", ")])
         staged = rows.withColumn("day", _day_key(rows)).withColumn("batch_id", F.lit(batch_id))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(seen_path))
         days = [r["day"] for r in staged.select("day").distinct().collect()]
         if not days:
