@@ -28,6 +28,9 @@ RAW_COLUMNS = ("title", "url", "list_price", "sale_price", "rating", "review_cou
                "source_file", "ingest_seq")
 FILE_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})-([^/]+)-([A-Za-z]+)\.csv"
 WIDTH = 24
+# Read a landing folder as one root, recursing into it: listing thousands of
+# files as separate root paths would start one listing task per file.
+FOLDER_SCAN = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
 def _wide_schema() -> str:
@@ -35,15 +38,15 @@ def _wide_schema() -> str:
 
 
 def read_snapshots(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
-    """All rows of the day files under ``path`` (optionally one ``day``), stacked by column name.
+    """All rows of the day files under the folder ``path`` (optionally one ``day``), stacked by column name.
 
     Columns a layout lacks are NULL; ``source_file``, ``city`` and, when
     absent, ``site`` come from the file name.
     """
     data = (spark.read.schema(_wide_schema()).option("header", True).option("multiLine", True)
-            .option("mode", "PERMISSIVE").csv(path)
+            .option("mode", "PERMISSIVE").options(**FOLDER_SCAN).csv(path)
             .withColumn("_file", F.col("_metadata.file_path")))
-    lines = spark.read.text(path).withColumn("_file", F.col("_metadata.file_path"))
+    lines = spark.read.options(**FOLDER_SCAN).text(path).withColumn("_file", F.col("_metadata.file_path"))
     headers = (lines.filter(F.col("value").startswith("Tytul,") & ~F.col("value").rlike(",[0-9]+$"))
                .groupBy("_file").agg(F.min("value").alias("_header")))
     joined = data.join(headers, "_file", "left")
@@ -72,40 +75,39 @@ def read_snapshots(spark: SparkSession, path: str, day: str | None = None) -> Da
     return out.select(*RAW_COLUMNS)
 
 
-def read_dirty_csv(spark: SparkSession, path: str, schema: str, utf8_files: list[str] | None = None
-                   ) -> tuple[DataFrame, DataFrame]:
-    """CSV files read as UTF-8, falling back to Latin-1 per file; returns ``(good, bad)``.
+def read_dirty_csv(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """CSV files under the folder ``path`` read as UTF-8, falling back to Latin-1 per file.
 
-    Which files are valid UTF-8 is decided on the executors from the raw bytes
-    (``binaryFile`` + ``is_valid_utf8``); only the list of file paths reaches
-    the driver.  Lines that do not fit ``schema`` are kept in ``bad`` with
-    their file, instead of being skipped.  The parsed rows are materialised
-    once (Spark does not split a raw scan on its corrupt-record column alone).
+    Returns ``(good, bad)``: rows that fit ``schema``, and the lines that do
+    not (``line``), each with its ``file`` and the ``encoding`` it was read in.
+
+    The files are parsed once as Latin-1, which maps every byte to one
+    character and so loses nothing.  A map-side aggregate flags each file
+    whose text is valid UTF-8 (one small row per file, joined back), and the
+    text columns of those files are decoded again as UTF-8 from the same
+    bytes.  Nothing passes through the driver and no file is read twice for
+    its rows.  The parsed rows are materialised once, because Spark does not
+    split a raw scan on its corrupt-record column alone.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.csv").load(path)
-             .select("path", F.is_valid_utf8(F.col("content")).alias("utf8")))
-    if utf8_files is None:
-        listing = files.collect()
-        utf8_files = [r.path for r in listing if r.utf8]
-        latin_files = [r.path for r in listing if not r.utf8]
-    else:
-        latin_files = [r.path for r in files.collect() if r.path not in set(utf8_files)]
     full = f"{schema}, _corrupt string"
-    parts = []
-    for paths, enc in ((utf8_files, "UTF-8"), (latin_files, "ISO-8859-1")):
-        if paths:
-            parts.append(spark.read.schema(full).option("header", True).option("encoding", enc)
-                         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
-                         .csv(paths).withColumn("encoding", F.lit(enc))
-                         .withColumn("file", F.col("_metadata.file_path")))
-    if not parts:
-        empty = spark.createDataFrame([], f"{full}, encoding string, file string")
-        return empty.drop("_corrupt"), empty.withColumnRenamed("_corrupt", "line")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rows = materialize(rows)
+    parsed = (spark.read.schema(full).option("header", True).option("encoding", "ISO-8859-1")
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
+              .options(**FOLDER_SCAN).csv(path)
+              .withColumn("file", F.col("_metadata.file_path")))
+    texts = [f.name for f in parsed.schema.fields if f.dataType.simpleString() == "string" and f.name != "file"]
+
+    def raw_bytes(c):
+        return F.encode(F.col(c), "ISO-8859-1")
+
+    valid = F.is_valid_utf8(raw_bytes(texts[0])) if texts else F.lit(True)
+    for c in texts[1:]:
+        valid = valid & F.coalesce(F.is_valid_utf8(raw_bytes(c)), F.lit(True))
+    flags = parsed.groupBy("file").agg(F.bool_and(F.coalesce(valid, F.lit(True))).alias("_utf8"))
+    utf8 = F.col("_utf8")
+    rows = materialize(parsed.join(flags, "file").select(
+        *[F.when(utf8, F.decode(raw_bytes(f.name), "UTF-8")).otherwise(F.col(f.name)).alias(f.name)
+          if f.name in texts else F.col(f.name) for f in parsed.schema.fields if f.name != "file"],
+        F.when(utf8, F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"), "file"))
     good = rows.filter(F.col("_corrupt").isNull()).drop("_corrupt")
     bad = rows.filter(F.col("_corrupt").isNotNull()).withColumnRenamed("_corrupt", "line")
     return good, bad
