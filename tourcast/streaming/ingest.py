@@ -8,7 +8,7 @@ Every micro-batch is idempotent under replay:
 1. its raw rows are written to a "seen" table partitioned by collection day
    and batch id, overwriting only that batch's partitions;
 2. every day the batch touches is rebuilt from *all* raw rows seen for that
-   day so far, and written over that day's refined partitions only.
+   day so far, and written over that day's refined partition only.
 
 So a late file replaces its day with the refinement of every file of that
 day, never only the new rows, and the final table equals a batch refinement
@@ -41,14 +41,16 @@ def _process_batch(spark: SparkSession, seen_path: str, refined_path: str, quara
         staged = rows.withColumn("day", _day_key(rows)).withColumn("batch_id", F.lit(batch_id))
         (staged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(seen_path))
-        days = [r["day"] for r in staged.select("day").distinct().collect()]
+        seen_all = spark.read.schema(f"{RAW_SCHEMA}, day string, batch_id int").parquet(seen_path)
+        # The days this batch touched, read back from its own seen partitions
+        # (a few small files) rather than by scanning the batch's input again.
+        days = [r["day"] for r in seen_all.filter(F.col("batch_id") == batch_id).select("day").distinct().collect()]
         if not days:
             return
-        seen = (spark.read.schema(f"{RAW_SCHEMA}, day string, batch_id int").parquet(seen_path)
-                .filter(F.col("day").isin(days)).drop("day", "batch_id"))
+        seen = seen_all.filter(F.col("day").isin(days)).drop("day", "batch_id")
         good, bad = L.refine_listings(seen)
-        (good.select(*REFINED_COLUMNS).hint("rebalance", "site", "snapshot_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("site", "snapshot_date")
+        (good.select(*REFINED_COLUMNS).hint("rebalance", "snapshot_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
          .parquet(refined_path))
         (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
@@ -60,7 +62,7 @@ def ingest_incrementally(spark: SparkSession, landing_path: str, state_path: str
     """Refine every file landed under ``landing_path`` that has not been refined yet.
 
     ``state_path`` holds the stream checkpoint, the seen-rows table, the
-    refined table (``refined/``, partitioned by site and day) and the
+    refined table (``refined/``, partitioned by collection day) and the
     quarantine.  Processed input files move to ``archive_path``.  Returns the
     started query; with ``trigger_once`` it processes what is available and
     stops.
