@@ -17,8 +17,13 @@ REFINED_COLUMNS = (
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """One row per ``ingest_seq``; rows sharing an ``ingest_seq`` are copies of each other."""
-    return raw.dropDuplicates(["ingest_seq"])
+    """One row per ``ingest_seq``; rows sharing an ``ingest_seq`` are copies of each other.
+
+    Because copies are equal in every column, a plain ``distinct`` keeps one
+    of each: a hash aggregate with code generation that drops copies map-side,
+    where keeping the first row per key needs a sort-based aggregate.
+    """
+    return raw.distinct()
 
 
 def drop_junk_rows(raw: DataFrame) -> DataFrame:
@@ -45,10 +50,14 @@ def validate_dates(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked, rejected
 
 
-def parsed_fields(df: DataFrame) -> dict:
-    """The parsed form of every listing text field, as named column expressions."""
+def parsed_fields(df: DataFrame, url_cleaned: bool = False) -> dict:
+    """The parsed form of every listing text field, as named column expressions.
+
+    With ``url_cleaned`` the ``url`` column already holds the cleaned URL, so
+    the product key reads it instead of cleaning it again in every branch.
+    """
     site = F.col("site")
-    url = text.clean_url(F.col("url"))
+    url = F.col("url") if url_cleaned else text.clean_url(F.col("url"))
     return {
         "title": text.clean_title(F.col("title"), site),
         "url": url,
@@ -71,11 +80,16 @@ def refine_listings(raw: DataFrame, keep_text: bool = False) -> tuple[DataFrame,
     With ``keep_text`` the raw price text and source file ride along for
     currency work and incremental rebuilds.
     """
-    rows = distinct_rows(drop_junk_rows(raw))
+    junk_free = drop_junk_rows(raw)
     day = dates.snapshot_date(F.col("snapshot_date"))
-    quarantine = rows.filter(day.isNull()).withColumn("reason", F.lit("bad_date"))
-    good = rows.filter(day.isNotNull())
-    f = parsed_fields(good)
+    quarantine = distinct_rows(junk_free).filter(day.isNull()).withColumn("reason", F.lit("bad_date"))
+    # Copies are dropped on the columns the refined rows need only, so the
+    # long card text never enters the shuffle.
+    needed = [c for c in raw.columns if c not in ("card_text", "source_file")]
+    good = distinct_rows(junk_free.select(*needed, *(["source_file"] if keep_text else []))) \
+        .filter(day.isNotNull())
+    good = good.withColumn("url", text.clean_url(F.col("url")))
+    f = parsed_fields(good, url_cleaned=True)
     cols = [
         F.col("ingest_seq"), F.col("site"), f["uid"].alias("uid"), f["url"].alias("url"),
         f["title"].alias("title"), f["city"].alias("city"), F.col("category_raw"),

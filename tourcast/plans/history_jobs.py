@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcast.operators import alerts, currency, history as H, listings as L, periods, ranking
+from tourcast.session import materialize
 from tourcast.tables import read_table
 
 
@@ -18,7 +19,13 @@ def _listings(spark: SparkSession, tables_dir: str, keep_text: bool = False) ->
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.clean_history(_listings(spark, tables_dir), read_table(spark, tables_dir, "links"))
+    """The cleaned history, computed once and kept in the checkpoint folder.
+
+    Every statistic reads it in several branches (outlier fences, primary
+    category, the statistic itself); without a materialised copy each branch
+    would parse and clean the raw listings again.
+    """
+    return materialize(H.clean_history(_listings(spark, tables_dir), read_table(spark, tables_dir, "links")))
 
 
 def _primary(spark: SparkSession, tables_dir: str) -> DataFrame:

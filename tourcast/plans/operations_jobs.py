@@ -327,3 +327,36 @@ WHERE NOT (coalesce(p.page >= CASE WHEN lower(a.category) = 'global' THEN 25 ELS
            OR (a.site = 'Tripadvisor'
                AND coalesce(p.products_collected >= a.total_products OR p.products_collected > 600, false)))
 """
+
+EXPECTED_PAGES_SQL = """
+WITH a AS (SELECT * FROM links WHERE run = 1 OR coalesce(priority, 0) > 0),
+n AS (
+    SELECT link_id, site, url,
+           CASE WHEN site = 'GYG' THEN coalesce(total_products // 16 + 1, 5)
+                WHEN site = 'Viator' THEN CASE WHEN kind = 'global' THEN 25 ELSE 2 END
+                WHEN site = 'Tripadvisor' THEN greatest(ceil(least(600, coalesce(total_products, 600)) / 30), 1)
+                ELSE 1 END AS pages
+    FROM a),
+p AS (SELECT link_id, site, url, unnest(generate_series(1, CAST(pages AS BIGINT))) AS page FROM n)
+SELECT link_id, CAST(page AS INTEGER) AS page, site,
+       CASE WHEN site = 'GYG' THEN url || '&p=' || page
+            WHEN site = 'Viator' THEN CASE WHEN page = 1 THEN url ELSE rtrim(url, '/') || '/' || page END
+            WHEN site = 'Tripadvisor' THEN CASE WHEN page = 1 THEN url ELSE url || '-oa' || ((page - 1) * 30) END
+            ELSE url END AS page_url
+FROM p
+"""
+
+PREPARE_REGISTRY_EXPORT_SQL = r"""
+WITH c AS (
+    SELECT uid, site,
+           coalesce(regexp_replace(title, '[^\x00-\x7F]', '', 'g'), 'Error') AS title,
+           regexp_replace(url, '[^\x00-\x7F]', '', 'g') AS url,
+           regexp_replace(city, '[^\x00-\x7F]', '', 'g') AS city,
+           coalesce(regexp_replace(supplier, '[^\x00-\x7F]', '', 'g'), 'Error') AS supplier,
+           supplier_status, coalesce(review_count, 0) AS review_count, first_seen, last_seen
+    FROM registry)
+SELECT uid, site, title, url, city, supplier, supplier_status, review_count, first_seen, last_seen
+FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY first_seen DESC, url) AS rn
+      FROM c WHERE length(city) >= 3 AND length(url) >= 2)
+WHERE rn = 1
+"""
