@@ -22,10 +22,12 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned history, computed once and kept in the checkpoint folder.
 
     Every statistic reads it in several branches (outlier fences, primary
-    category, the statistic itself); without a materialised copy each branch
-    would parse and clean the raw listings again.
+    category, the statistic itself); without materialised copies of the
+    refined listings and of the cleaned history, each branch would parse and
+    clean the raw listings again.
     """
-    return materialize(H.clean_history(_listings(spark, tables_dir), read_table(spark, tables_dir, "links")))
+    listings = materialize(_listings(spark, tables_dir))
+    return materialize(H.clean_history(listings, read_table(spark, tables_dir, "links")))
 
 
 def _primary(spark: SparkSession, tables_dir: str) -> DataFrame:

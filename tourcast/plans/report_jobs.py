@@ -11,7 +11,7 @@ from tourcast.tables import read_table
 
 
 def _report_parts(spark: SparkSession, tables_dir: str, as_of: str):
-    listings = L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True)
+    listings = materialize(L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True))
     requests = read_table(spark, tables_dir, "report_requests")
     rows = periods.history_for_requests(listings, requests, as_of)
     clean = materialize(H.clean_history(rows, read_table(spark, tables_dir, "links"), RP.REQUEST_KEYS))
@@ -28,7 +28,7 @@ def product_history_report_query(spark: SparkSession, tables_dir: str, as_of: st
 
 def product_insights_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finding sentences for every product over its whole history."""
-    listings = L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True)
+    listings = materialize(L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True))
     clean = materialize(H.clean_history(listings, read_table(spark, tables_dir, "links")))
     report = RP.product_report(clean, H.PRODUCT)
     return RP.product_insights(report, RP.product_currency(listings))

@@ -46,13 +46,16 @@ def shared_dir(spark: SparkSession, name: str) -> str:
 def materialize(df):
     """Compute ``df`` once for several consumers and cut its lineage.
 
-    Uses a reliable checkpoint in the cluster's checkpoint folder when one is
-    configured (it survives lost executors); otherwise keeps it in memory and
-    on disk.
+    With a checkpoint folder configured, ``df`` is written once as a Parquet
+    table under it and read back: a single computation, a columnar copy that
+    survives lost executors, and scans with column pruning and filter
+    pushdown for every consumer.  (A reliable ``checkpoint()`` would compute
+    the plan twice and store rows serialised.)  Without a checkpoint folder
+    it is kept in memory and on disk.
     """
     spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df.persist()
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df.persist()
+    target = shared_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
