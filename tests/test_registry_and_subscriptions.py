@@ -84,3 +84,28 @@ def test_subscription_changes_order(spark):
     assert got["u3"].next_run is None
     done = {r.change_seq: r.done for r in marked.collect()}
     assert done == {1: True, 2: True, 3: False, 4: True, 5: True, 6: True, 7: False}
+
+
+def test_write_layer_modes_and_read_history(spark, scratch):
+    import datetime as dt
+
+    import pytest
+
+    from tourcast.sources import layers
+    d1, d2 = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
+    schema = "site string, uid string, city string, snapshot_date date, list_price double, extra string"
+    first = spark.createDataFrame([("GYG", "t1", "Rome", d1, 10.0, "a")], schema)
+    again = spark.createDataFrame([("GYG", "t1", "Rome", d1, 99.0, "b"), ("GYG", "t2", "Paris", d2, 20.0, "c")], schema)
+    path = f"{scratch}/refined"
+    layers.write_layer(first, path, ["site", "snapshot_date"], mode="skip")
+    layers.write_layer(again, path, ["site", "snapshot_date"], mode="skip")
+    got = sorted((r.uid, r.list_price) for r in spark.read.parquet(path).collect())
+    assert got == [("t1", 10.0), ("t2", 20.0)]
+    layers.write_layer(again.filter("uid = 't1'"), path, ["site", "snapshot_date"], mode="overwrite")
+    layers.write_layer(first, path, ["site", "snapshot_date"], mode="append")
+    got = sorted((r.uid, r.list_price) for r in spark.read.parquet(path).collect())
+    assert got == [("t1", 10.0), ("t1", 99.0), ("t2", 20.0)]
+    rome = layers.read_history(spark, path, city="Rome")
+    assert "extra" not in rome.columns and sorted(r.list_price for r in rome.collect()) == [10.0, 99.0]
+    with pytest.raises(FileNotFoundError):
+        layers.read_history(spark, f"{scratch}/missing")

@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tourcast.operators.registry import upsert
 
@@ -84,6 +85,49 @@ def append_layer(df: DataFrame, path: str, partition_cols: Sequence[str]) -> Non
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
+def write_layer(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "append") -> None:
+    """Land rows in a storage layer partitioned by ``partition_cols``.
+
+    ``append`` adds fragments next to what is there; ``skip`` writes only the
+    partitions the layer does not hold yet, so a day that has landed is never
+    overwritten; ``overwrite`` replaces the partitions present in ``df``.
+    """
+    cols = list(partition_cols)
+    if mode == "overwrite":
+        write_partitions(df, path, cols)
+        return
+    if mode == "skip":
+        fs, p = _fs(df.sparkSession, path)
+        if fs.exists(p):
+            landed = df.sparkSession.read.parquet(path).select(*cols).distinct()
+            df = df.join(landed, cols, "left_anti")
+    elif mode != "append":
+        raise ValueError(f"unknown layer write mode {mode!r}")
+    append_layer(df, path, cols)
+
+
+# Columns a product history report reads from the refined layer.
+HISTORY_COLUMNS = ("site", "uid", "url", "title", "city", "category_raw", "snapshot_date", "position",
+                   "list_price", "sale_price", "rating", "review_count", "booked")
+
+
+def read_history(spark: SparkSession, path: str, city: str | None = None, uid: str | None = None) -> DataFrame:
+    """The history columns of the refined layer at ``path``, optionally for one city or product.
+
+    Raises ``FileNotFoundError`` when no refined table is there.  The city
+    and product filters reach the Parquet scan as pushed filters.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        raise FileNotFoundError(f"no refined table at {path}")
+    df = spark.read.parquet(path)
+    if city is not None:
+        df = df.filter(F.col("city") == city)
+    if uid is not None:
+        df = df.filter(F.col("uid") == uid)
+    return df.select(*[c for c in HISTORY_COLUMNS if c in df.columns])
+
+
 def export_csv(df: DataFrame, out_dir: str, as_of, name: str) -> str | None:
     """A dated CSV extract with a header row; nothing is written when ``df`` is empty."""
     if df.isEmpty():
