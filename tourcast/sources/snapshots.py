@@ -37,18 +37,20 @@ def _wide_schema() -> str:
     return ", ".join(f"_c{i} string" for i in range(WIDTH))
 
 
-def read_snapshots(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
+def read_snapshots(spark: SparkSession, path: str, day: str | None = None, escape: str = '"') -> DataFrame:
     """All rows of the day files under the folder ``path`` (optionally one ``day``), stacked by column name.
 
     Columns a layout lacks are NULL; ``source_file``, ``city`` and, when
-    absent, ``site`` come from the file name.
+    absent, ``site`` come from the file name.  Quotes inside quoted fields
+    are doubled, as pandas writes them (``escape``).
     """
     data = (spark.read.schema(_wide_schema()).option("header", True).option("multiLine", True)
-            .option("mode", "PERMISSIVE").options(**FOLDER_SCAN).csv(path)
+            .option("escape", escape).option("mode", "PERMISSIVE").options(**FOLDER_SCAN).csv(path)
             .withColumn("_file", F.col("_metadata.file_path")))
-    lines = spark.read.options(**FOLDER_SCAN).text(path).withColumn("_file", F.col("_metadata.file_path"))
-    headers = (lines.filter(F.col("value").startswith("Tytul,") & ~F.col("value").rlike(",[0-9]+$"))
-               .groupBy("_file").agg(F.min("value").alias("_header")))
+    lines = (spark.read.options(**FOLDER_SCAN).text(path).withColumn("_file", F.col("_metadata.file_path"))
+             .withColumn("_line", F.regexp_replace("value", '"', "")))
+    headers = (lines.filter(F.col("_line").startswith("Tytul,") & ~F.col("_line").rlike(",[0-9]+$"))
+               .groupBy("_file").agg(F.min("_line").alias("_header")))
     joined = data.join(headers, "_file", "left")
     names = F.split(F.col("_header"), ",")
     values = F.array(*[F.col(f"_c{i}") for i in range(WIDTH)])
