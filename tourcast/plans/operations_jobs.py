@@ -360,3 +360,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY first_seen DESC, ur
       FROM c WHERE length(city) >= 3 AND length(url) >= 2)
 WHERE rn = 1
 """
+
+QUOTE_PROGRESS_SQL = """
+WITH q AS (
+    SELECT url, language, adults, CAST(captured_at AS DATE) = DATE '2024-07-01' AS today,
+           coalesce(total_price, price_per_person) AS price_text,
+           CASE WHEN regexp_full_match(trim(travel_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(trim(travel_date) AS DATE) END AS travel_day
+    FROM quotes_raw),
+b AS (
+    SELECT url, language, adults, bool_or(today) AS ran_today,
+           max(CASE WHEN today AND price_text IS NOT NULL
+                          AND price_text NOT IN ('Not Available', 'Price unavailable')
+                    THEN travel_day END) AS last_priced_date
+    FROM q GROUP BY url, language, adults),
+h AS (SELECT url, adults, language, max(days_in_future) AS horizon FROM subscriptions GROUP BY ALL)
+SELECT b.url, b.language, b.adults, b.ran_today, b.last_priced_date, CAST(h.horizon AS INTEGER) AS horizon,
+       b.last_priced_date >= DATE '2024-07-01' + CAST(h.horizon - 1 AS INTEGER) AS complete
+FROM b LEFT JOIN h ON b.url = h.url AND b.adults = h.adults AND b.language = h.language
+"""
