@@ -18,20 +18,21 @@ def _listings(spark: SparkSession, tables_dir: str, keep_text: bool = False) ->
     return L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text)
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned history, computed once and kept in the checkpoint folder.
+def _clean(spark: SparkSession, tables_dir: str, stage: bool = False) -> DataFrame:
+    """The cleaned history every statistic reads.
 
-    Every statistic reads it in several branches (outlier fences, primary
-    category, the statistic itself); without materialised copies of the
-    refined listings and of the cleaned history, each branch would parse and
-    clean the raw listings again.
+    The refined listings are staged once in the checkpoint folder, because the
+    cleaning reads them twice (outlier fences and the rows themselves).  With
+    ``stage`` the cleaned history is staged too, for statistics that read it
+    in several branches (primary category and the primary rows).
     """
     listings = materialize(_listings(spark, tables_dir))
-    return materialize(H.clean_history(listings, read_table(spark, tables_dir, "links")))
+    clean = H.clean_history(listings, read_table(spark, tables_dir, "links"))
+    return materialize(clean) if stage else clean
 
 
 def _primary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.primary_rows(_clean(spark, tables_dir))
+    return H.primary_rows(_clean(spark, tables_dir, stage=True))
 
 
 def daily_price_alerts_query(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01") -> DataFrame:
