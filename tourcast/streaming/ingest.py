@@ -58,14 +58,15 @@ def _process_batch(spark: SparkSession, seen_path: str, refined_path: str, quara
 
 
 def ingest_incrementally(spark: SparkSession, landing_path: str, state_path: str, archive_path: str,
-                         max_files_per_trigger: int | None = None, trigger_once: bool = True):
+                         max_files_per_trigger: int | None = 10_000, trigger_once: bool = True):
     """Refine every file landed under ``landing_path`` that has not been refined yet.
 
     ``state_path`` holds the stream checkpoint, the seen-rows table, the
     refined table (``refined/``, partitioned by collection day) and the
     quarantine.  Processed input files move to ``archive_path``.  Returns the
     started query; with ``trigger_once`` it processes what is available and
-    stops.
+    stops.  ``max_files_per_trigger`` bounds a micro-batch, so a backfill of
+    many landed files runs as several batches rather than one.
     """
     base = state_path.rstrip("/")
     stream = (spark.readStream.schema(RAW_SCHEMA).option("cleanSource", "archive")
