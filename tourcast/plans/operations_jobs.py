@@ -379,3 +379,15 @@ SELECT b.url, b.language, b.adults, b.ran_today, b.last_priced_date, CAST(h.hori
        b.last_priced_date >= DATE '2024-07-01' + CAST(h.horizon - 1 AS INTEGER) AS complete
 FROM b LEFT JOIN h ON b.url = h.url AND b.adults = h.adults AND b.language = h.language
 """
+
+MONTHLY_BILLING_SQL = f"""
+WITH priced AS ({PRICE_PLAN_LINES_SQL}),
+budgets AS (SELECT viewer, max(budget_eur) AS budget_eur FROM plan_lines GROUP BY viewer),
+per_activity AS (SELECT viewer, activity, round_even(sum(cost_eur), 4) AS cost_eur FROM priced GROUP BY viewer, activity),
+per_viewer AS (SELECT viewer, round_even(sum(cost_eur), 4) AS cost_eur FROM priced GROUP BY viewer)
+SELECT a.viewer, a.activity, a.cost_eur, b.budget_eur, CAST(NULL AS BOOLEAN) AS within_budget
+FROM per_activity a LEFT JOIN budgets b USING (viewer)
+UNION ALL
+SELECT v.viewer, CAST(NULL AS VARCHAR), v.cost_eur, b.budget_eur, v.cost_eur <= b.budget_eur
+FROM per_viewer v LEFT JOIN budgets b USING (viewer)
+"""
