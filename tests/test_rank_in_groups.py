@@ -32,3 +32,26 @@ def test_assign_positions_matches_window(spark, data_root):
         joined = got.join(want.select("ingest_seq", "want"), "ingest_seq")
         assert joined.count() == refined.count()
         assert joined.filter(F.col("rank") != F.col("want")).count() == 0, name
+
+
+def test_random_groups_match_plain_ranks(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from(["x", None])),
+                    min_size=1, max_size=40)
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows, st.integers(min_value=1, max_value=5), st.randoms(use_true_random=False))
+    def check(groups, block, rnd):
+        seqs = rnd.sample(range(1000), len(groups))
+        data = [(g1, g2, s) for (g1, g2), s in zip(groups, seqs)]
+        want = {}
+        for key in {(g1, g2) for g1, g2, _ in data}:
+            ordered = sorted(s for g1, g2, s in data if (g1, g2) == key)
+            want.update({s: i for i, s in enumerate(ordered, start=1)})
+        df = spark.createDataFrame(data, "g1 string, g2 string, seq long")
+        got = {r.seq: r.rank for r in rank_in_groups(df, ["g1", "g2"], "seq", block=block).collect()}
+        assert got == want
+
+    check()
