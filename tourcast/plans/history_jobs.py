@@ -143,7 +143,11 @@ def review_moving_average_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def vantage_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.vantage_coverage(_listings(spark, tables_dir))
+    """Coverage per URL; the three columns it reads are staged once, as the all-vantages
+    list and the per-URL aggregate both read them."""
+    rows = (_listings(spark, tables_dir).filter(F.col("url").isNotNull() & F.col("vantage").isNotNull())
+            .select("url", "vantage", "position"))
+    return ranking.vantage_coverage(materialize(rows))
 
 
 def position_by_country_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,4 +155,7 @@ def position_by_country_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def position_consistency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.position_consistency(ranking.position_by_country(_listings(spark, tables_dir)))
+    """Consistency over the title-by-country cells, staged once (one small row per cell)
+    because the medians and both counts read them."""
+    cells = materialize(ranking.position_by_country(_listings(spark, tables_dir)))
+    return ranking.position_consistency(cells)
