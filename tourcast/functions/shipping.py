@@ -8,9 +8,22 @@ job and executors need no copy of this package installed.
 from __future__ import annotations
 
 import sys
+import types
 
 from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def worker_memo(name: str, make):
+    """An object that one Python worker keeps from task to task; ``make()`` builds it.
+
+    Functions shipped by value get fresh globals with each task, so a module global
+    would start empty every time.
+    """
+    store = sys.modules.setdefault("tourcast_worker_memo", types.ModuleType("tourcast_worker_memo"))
+    if not hasattr(store, name):
+        setattr(store, name, make())
+    return getattr(store, name)

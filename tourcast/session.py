@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast decisions,
 # skew-join splitting, partition coalescing) and UTC for any zoned timestamps.
@@ -28,34 +28,47 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+# Folders made by this process, per application, so that they can be removed after use.
+_made: dict[str, list[str]] = {}
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's checkpoint directory.
+    """A fresh folder that the driver and all executors share.
 
-    Jobs that must cut lineage or stage intermediate tables write there, never
-    to a machine-local folder.  The checkpoint directory is read from the
-    session (``spark.checkpoint.dir``); the caller sets it where it is unset.
+    It lies under the cluster's checkpoint folder (``spark.checkpoint.dir``) or, where
+    none is set, under the session's warehouse, never under a machine-local folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir") + "/_staged")
+    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def stage(df: DataFrame, name: str = "stage") -> str:
+    """Write ``df`` once as Parquet into a fresh shared folder and return the folder."""
+    target = shared_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(target)
+    return target
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
-    With a checkpoint folder configured, ``df`` is written once as a Parquet
-    table under it and read back: a single computation, a columnar copy that
-    survives lost executors, and scans with column pruning and filter
-    pushdown for every consumer.  (A reliable ``checkpoint()`` would compute
-    the plan twice and store rows serialised.)  Without a checkpoint folder
-    it is kept in memory and on disk.
+    The staged Parquet copy survives lost executors and is scanned with column pruning and
+    filter pushdown by every consumer.  (A reliable ``checkpoint()`` would compute the plan
+    twice and store rows serialised.)  ``remove_staged`` deletes it after use.
     """
-    spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        return df.persist()
-    target = shared_dir(spark, "stage")
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return df.sparkSession.read.parquet(stage(df))
+
+
+def remove_staged(spark: SparkSession, *paths: str) -> None:
+    """Delete folders made by ``shared_dir`` in this process: those named, or all of them.
+
+    Call it without paths once a job's result has been written or collected.
+    """
+    made = _made.get(spark.sparkContext.applicationId, [])
+    for path in [p for p in made if p in paths or not paths]:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        made.remove(path)
