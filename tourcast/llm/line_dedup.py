@@ -2,13 +2,14 @@
 
 Each text is cut into units at line breaks and sentence ends, so that a passage is found
 wherever it was pasted.  A unit is compared by a 128-bit digest of its normalised words.
-Units too short to tell (``MIN_WORDS``) are compared together with as many preceding units
-as they need; short units that open a text stay.
+Units too short to tell (``MIN_WORDS``) are compared, and removed, together with as many
+preceding units as they need, so short stock phrases alone are left in place.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
 
 import pandas as pd
 import xxhash
@@ -21,35 +22,46 @@ from tourcast.session import materialize, remove_staged, stage
 
 ship_by_value(__name__)
 
-MIN_WORDS = 8
+MIN_WORDS = 14
 # Pieces that tile a text: each ends with its closing marks and the white space after them.
 UNIT = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 EDGES = " \t\r\n.!?,;:\"'()[]«»“”„-*#"
 
 
 def units_of(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
-    """``(start, end, digest)`` of every unit that can be compared; offsets in characters."""
-    found, words, end, widths = [], [], 0, []
+    """``(start, end, digest)`` of every run of units that can be compared; offsets in characters.
+
+    A run ends with each unit and starts as late as ``min_words`` allow.
+    """
+    found, recent, end = [], deque(), 0
     for piece in UNIT.findall(text):
         start, end = end, end + len(piece)
-        own = piece.lower().strip(EDGES).split()
-        if not own:
+        words = piece.lower().strip(EDGES).split()
+        if not words:
             continue
-        widths.append(len(own))
-        words += own
-        need = len(own)
-        for width in reversed(widths[:-1]):
-            if need >= min_words:
-                break
-            need += width
-        if need >= min_words:
-            found.append((start, end, xxhash.xxh3_128_digest(" ".join(words[-need:]))))
-            if len(words) > 4 * need + 64:
-                del words[:-need - min_words]
-                del widths[:-min_words]
+        recent.append((start, words))
+        held = sum(len(w) for _, w in recent)
+        while held - len(recent[0][1]) >= min_words:
+            held -= len(recent.popleft()[1])
+        if held >= min_words:
+            found.append((recent[0][0], end, xxhash.xxh3_128_digest(" ".join(w for _, own in recent for w in own))))
     return found
 
 
+@F.pandas_udf("array<struct<start:int,end:int>>")
+def _merged(starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Overlapping and adjoining spans, sorted by start, as one."""
+    def merge(spans):
+        out = []
+        for start, end in spans:
+            if out and start <= out[-1]["end"]:
+                out[-1]["end"] = max(end, out[-1]["end"])
+            else:
+                out.append({"start": start, "end": end})
+        return out
+    return pd.Series([merge(zip(s.tolist(), e.tolist())) for s, e in zip(starts, ends)], dtype=object)
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``key`` and ``removed``: the spans of each document that repeat an earlier unit.
 
@@ -63,12 +75,13 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", min
 
     units = stage(map_texts(docs, key, text, rows, "id long, start int, end int, digest binary"), "units")
     read = docs.sparkSession.read.parquet(units)
-    place = F.struct("id", "start")
+    place = F.struct("id", "end")
     first = (read.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first != last").select("digest", "first"))
     spans = materialize(
         read.join(first, "digest").where(place != F.col("first"))
-        .groupBy(F.col("id").alias(key)).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
+        .groupBy(F.col("id").alias(key)).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
+        .withColumn("removed", _merged("removed.start", "removed.end")))
     remove_staged(docs.sparkSession, units)
     return spans
 
