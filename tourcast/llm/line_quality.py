@@ -86,7 +86,8 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the counts, the cleaned text and the verdict in a column ``quality``.
 
     ``quality`` is a struct: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``base_failed``, ``kept`` and ``clean_text`` (the lines that passed).
+    ``n_repeat_words``, ``base_failed``, ``kept`` and ``clean_text`` (the lines that
+    passed, or the text as it is if all did).
     Null and empty texts have zero counts and are not kept.  Other columns pass through, and
     one called ``quality`` is replaced.
     """
@@ -100,7 +101,8 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def of_lines(rows: Column) -> Column:
         return F.struct(long(F.size(rows) - F.size(F.array_distinct(rows))).alias("n_dup_lines"),
-                        F.array_join(F.filter(rows, line_passes), "\n").alias("clean_text"))
+                        _let(F.filter(rows, line_passes), lambda good: F.when(F.size(good) == F.size(rows), body)
+                             .otherwise(F.array_join(good, "\n"))).alias("clean_text"))
 
     # Columns of their own: as one struct they would be computed again for every field read.
     w, rows, symbols = F.col("_of_words"), F.col("_of_lines"), F.col("_n_symbols")
