@@ -21,9 +21,11 @@ def worker_memo(name: str, make):
     """An object that one Python worker keeps from task to task; ``make()`` builds it.
 
     Functions shipped by value get fresh globals with each task, so a module global
-    would start empty every time.
+    would start empty every time.  Only the object asked for last is kept, so a long
+    session with many jobs holds one at a time.
     """
     store = sys.modules.setdefault("tourcast_worker_memo", types.ModuleType("tourcast_worker_memo"))
-    if not hasattr(store, name):
-        setattr(store, name, make())
-    return getattr(store, name)
+    if getattr(store, "name", None) != name:
+        store.held = None
+        store.held, store.name = make(), name
+    return store.held
