@@ -22,7 +22,7 @@ class Memo(dict):
     former old half is dropped.  Long keys are computed every time, so memory is bounded.
     """
 
-    def __init__(self, compute: Callable, half: int = 250_000, longest: int = 64):
+    def __init__(self, compute: Callable, half: int = 150_000, longest: int = 64):
         super().__init__()
         self.compute, self.half, self.longest, self.old = compute, half, longest, {}
 
