@@ -15,6 +15,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from tourcast.functions.shipping import ship_by_value
 from tourcast.llm.texts import map_texts
@@ -23,6 +24,7 @@ from tourcast.session import materialize, remove_staged, stage
 ship_by_value(__name__)
 
 MIN_WORDS = 14
+SPANS = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
 # Pieces that tile a text: each ends with its closing marks and the white space after them.
 UNIT = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 EDGES = " \t\r\n.!?,;:\"'()[]«»“”„-*#"
@@ -48,7 +50,7 @@ def units_of(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, byte
     return found
 
 
-@F.pandas_udf("array<struct<start:int,end:int>>")
+@F.pandas_udf(SPANS)
 def _merged(starts: pd.Series, ends: pd.Series) -> pd.Series:
     """Overlapping and adjoining spans, sorted by start, as one."""
     def merge(spans):
@@ -86,7 +88,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     return spans
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     def cut(t, s, e):
         if t is None or s is None:
@@ -107,4 +109,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     joined = docs.drop("removed").join(spans, key, "left")
     cut = _without(F.col(text), F.col("removed.start"), F.col("removed.end"))
     return (joined.withColumn(text, cut)
-            .withColumn("removed", F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>"))))
+            .withColumn("removed", F.coalesce("removed", F.array().cast(SPANS))))

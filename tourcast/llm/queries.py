@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcast.llm import (language_id, line_dedup, line_quality, packing, similar_documents, token_counts, token_store,
-                          toxicity, vector_search)
+from tourcast.llm import (language_id, line_dedup, line_quality, packing, piece_lattice, similar_documents, token_counts,
+                          token_store, toxicity, vector_search)
 from tourcast.session import shared_dir
 from tourcast.tables import read_table
 
@@ -61,6 +61,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, by the best path through each word's lattice."""
+    pieces = piece_lattice.piece_table(spark, _tokenizer("piece_bpe_32k.model"))
+    encoded = piece_lattice.encode(read_table(spark, tables_dir, "documents"), pieces)
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4,096 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
