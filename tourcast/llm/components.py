@@ -33,14 +33,12 @@ def components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     path = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a > b").distinct(), "links")
-    summary = None
     while True:
+        # Done once every node points to one other, which points nowhere.
         edges = spark.read.parquet(path)
-        # Unchanged edges have an unchanged sum of hashes.
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == summary or not found[0]:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(edges.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out > 1 or out * into > 0").isEmpty():
             break
-        summary = found
         following = stage(_point_to_least(_point_to_least(edges, False), True), "links")
         remove_staged(spark, path)
         path = following

@@ -86,15 +86,21 @@ def _signatures(docs: DataFrame, key: str, text: str, words: int, percent: int)
     sketch = (docs.select(text).mapInArrow(count, "bucket long, n long")
               .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
     counts[sketch["bucket"].to_numpy()] = sketch["n"].to_numpy()
-    frequency = spark.sparkContext.broadcast(counts)  # of fixed size
+    frequency = spark.sparkContext.broadcast(np.minimum(counts, (1 << 24) - 1).astype(np.uint64))  # of fixed size
 
     def sign(keys, texts):
         out = []
         for k, t in zip(keys.to_pylist(), texts):
             s = shingles(t, words)
             n = len(s)
-            first = s[np.lexsort((s, frequency.value[(s >> shift).astype(np.int64)]))[:n + (-n * percent // 100) + 1]] if n else s
-            ordered = first.view(np.int64)
+            if n:
+                # By frequency, then by hash; all that tie with the last one of the prefix are taken.
+                order = (frequency.value[(s >> shift).astype(np.int64)] << np.uint64(40)) | (s & np.uint64((1 << 40) - 1))
+                last = n + (-n * percent // 100)
+                s_first = s[order <= np.partition(order, last)[last]]
+            else:
+                s_first = s
+            ordered = s_first.view(np.int64)
             out.append((k, n, xxhash.xxh3_128_digest(s.tobytes()), ordered,
                         xxhash.xxh3_128_digest(b"%d:" % n + ordered.tobytes()), parity_bits(s)))
         return list(zip(*out)) or [[]] * 6
