@@ -101,6 +101,12 @@ def currency_code(text: Column, symbols=CURRENCY_SYMBOLS) -> Column:
     return out
 
 
+def bare_number(text: Column) -> Column:
+    """The text without currency symbols, commas and white space."""
+    symbols = "|".join(symbol.replace("$", "[$]") for symbol, _ in CURRENCY_SYMBOLS)
+    return F.regexp_replace(text, rf"{symbols}|[\s\u00A0,]", "")
+
+
 def first_amount(text: Column) -> Column:
     """The first run of ASCII digits and commas with an optional fraction, as decimal."""
     raw = F.regexp_extract(text, r"([0-9][0-9,]*([.][0-9]+)?)", 1)

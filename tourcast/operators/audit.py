@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tourcast.functions.dates import file_date, to_date_param
 from tourcast.functions.keys import city_from_text
 from tourcast.operators.common import keep_first
+from tourcast.operators.listings import drop_junk_rows
 
 GLOBAL = "global"
 PAGE_CAP = {"global": 25, "other": 2}
@@ -31,11 +32,11 @@ def volume_baseline(listings: DataFrame, site: str, before) -> DataFrame:
 
 
 def audit_completeness(listings: DataFrame, links: DataFrame, baseline: DataFrame, site: str,
-                       as_of, tolerance: float = 0.15) -> DataFrame:
+                       as_of, percent: int = 15) -> DataFrame:
     """Gaps for ``as_of``: ``(city, 'all')`` for a silent city, else each absent expected category.
 
     Categories count as absent only when the city's volume is more than
-    ``tolerance`` away from its baseline, either way.
+    ``percent`` percent away from its baseline, either way.
     """
     day = F.lit(to_date_param(as_of))
     today = listings.filter((F.col("site") == site) & (F.col("snapshot_date") == day))
@@ -45,8 +46,8 @@ def audit_completeness(listings: DataFrame, links: DataFrame, baseline: DataFram
     absent = b.filter(F.col("rows_today") == 0).select(
         "city", F.lit("all").alias("category"), "rows_today", "mean_rows")
     off = b.filter((F.col("rows_today") > 0) & (
-        (F.col("rows_today") > F.col("mean_rows") * (1 + tolerance))
-        | (F.col("rows_today") < F.col("mean_rows") * (1 - tolerance))))
+        (100 * F.col("rows_today") > F.col("mean_rows") * (100 + percent))
+        | (100 * F.col("rows_today") < F.col("mean_rows") * (100 - percent))))
     expected = (links.filter((F.col("site") == site) & (F.col("run") == 1))
                 .select(city_from_text(F.col("city")).alias("city"), F.lower("category").alias("category"))
                 .distinct())
@@ -122,7 +123,9 @@ def audit_layers(raw: DataFrame, refined: DataFrame) -> DataFrame:
     Expected days are every calendar day between a site's first and last
     landed file; a day is missing from the raw layer when no file of it
     landed, and from the refined layer when no refined row carries it.
+    Repeated header rows name no site and are left out.
     """
+    raw = drop_junk_rows(raw)
     landed = raw.select("site", file_date(F.col("source_file")).alias("day")).filter(F.col("day").isNotNull()).distinct()
     done = refined.select("site", F.col("snapshot_date").alias("day")).distinct()
     span = landed.groupBy("site").agg(F.min("day").alias("_a"), F.max("day").alias("_b"))

@@ -161,7 +161,7 @@ def price_seasonality(primary: DataFrame, keys: Sequence[str] = PRODUCT) -> Data
                .agg(F.sum(_p()).alias("_s"), F.count(_p()).alias("_c")))
     mo = F.month("month")
     summer, winter = mo.isin(6, 7, 8), mo.isin(12, 1, 2)
-    mean = F.col("_s") / F.col("_c")
+    mean = F.round(F.col("_s") / F.col("_c"), 6)  # sums of doubles differ in their last digits
     return monthly.groupBy(*keys).agg(
         F.try_divide(F.sum(F.when(summer, F.col("_s"))), F.sum(F.when(summer, F.col("_c")))).alias("summer_mean"),
         F.try_divide(F.sum(F.when(winter, F.col("_s"))), F.sum(F.when(winter, F.col("_c")))).alias("winter_mean"),

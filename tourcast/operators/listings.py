@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,39 +74,41 @@ def parsed_fields(df: DataFrame, url_cleaned: bool = False) -> dict:
     }
 
 
-def refine_listings(raw: DataFrame, keep_text: bool = False) -> tuple[DataFrame, DataFrame]:
+# Raw columns behind a refined one, where they are not the one of the same name.
+SOURCES = {"uid": ("url", "site"), "title": ("title", "site"), "rating": ("rating", "site")}
+
+
+def refine_listings(raw: DataFrame, keep_text: bool = False,
+                    only: Sequence[str] = REFINED_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Raw cards to typed, keyed listings plus a quarantine of unreadable dates.
 
     Header rows and too-short dates are dropped; a row whose date is not a
     strict ``yyyy-MM-dd`` (after cutting any time part) goes to quarantine.
     With ``keep_text`` the raw price text and source file ride along for
-    currency work and incremental rebuilds.
+    currency work and incremental rebuilds.  ``only`` names the refined columns
+    wanted; the raw columns of others are neither read nor shuffled.
     """
     junk_free = drop_junk_rows(raw)
     day = dates.snapshot_date(F.col("snapshot_date"))
     quarantine = distinct_rows(junk_free).filter(day.isNull()).withColumn("reason", F.lit("bad_date"))
     # Copies are dropped on the columns the refined rows need only, so the
     # long card text never enters the shuffle.
-    needed = [c for c in raw.columns if c not in ("card_text", "source_file")]
-    good = distinct_rows(junk_free.select(*needed, *(["source_file"] if keep_text else []))) \
-        .filter(day.isNotNull())
-    good = good.withColumn("url", text.clean_url(F.col("url")))
+    needed = {"ingest_seq", "snapshot_date", *(s for c in only for s in SOURCES.get(c, (c,)))}
+    if keep_text:
+        needed |= {"list_price", "source_file"}
+    good = distinct_rows(junk_free.select(*[c for c in raw.columns if c in needed])).filter(day.isNotNull())
+    if "url" in needed:
+        good = good.withColumn("url", text.clean_url(F.col("url")))
     f = parsed_fields(good, url_cleaned=True)
-    cols = [
-        F.col("ingest_seq"), F.col("site"), f["uid"].alias("uid"), f["url"].alias("url"),
-        f["title"].alias("title"), f["city"].alias("city"), F.col("category_raw"),
-        day.alias("snapshot_date"), f["position"].alias("position"),
-        f["list_price"].alias("list_price"), f["sale_price"].alias("sale_price"),
-        f["rating"].alias("rating"), f["review_count"].alias("review_count"),
-        f["booked"].alias("booked"), F.col("vantage"),
-    ]
+    refined_as = f | {"snapshot_date": day}
+    cols = [refined_as.get(c, F.col(c)).alias(c) for c in REFINED_COLUMNS if c in only]
     if keep_text:
         cols += [F.col("list_price").alias("list_price_text"), F.col("source_file")]
     return good.select(*cols), quarantine
 
 
-def refined(raw: DataFrame, keep_text: bool = False) -> DataFrame:
-    return refine_listings(raw, keep_text)[0]
+def refined(raw: DataFrame, keep_text: bool = False, only: Sequence[str] = REFINED_COLUMNS) -> DataFrame:
+    return refine_listings(raw, keep_text, only)[0]
 
 
 def assign_positions(listings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourcast.functions.dates import strict_date, to_date_param
+from tourcast.functions.text import bare_number
 from tourcast.operators.common import trim_ws
 
 NO_PRICE_TEXTS = ("Not Available", "Price unavailable")
@@ -41,9 +42,7 @@ def refine_total_quotes(raw: DataFrame) -> DataFrame:
     rows = raw.filter(F.col("site") == "GYG").distinct() \
         .filter(~F.coalesce(F.col("travel_date").contains("http"), F.lit(False)))
     t = trim_ws(F.col("total_price"))
-    amount = _money(F.regexp_replace(t, r"[^0-9.]", ""))
-    amount = F.when((F.length(t) > 0) & (F.length(t) <= 15) & t.rlike("[0-9]")
-                    & ~t.rlike(r"[A-Za-z]{4,}"), amount)
+    amount = F.when((F.length(t) > 0) & (F.length(t) <= 15), _money(bare_number(t)))
     next_text = F.regexp_extract(F.col("total_price"), r"Next available date:\s*(?:[A-Za-z]+,\s*)?(.+)$", 1)
     next_day = F.try_to_date(F.trim(next_text), "MMMM d, yyyy")
     min_adults = F.regexp_extract(F.col("total_price"), r"Only bookable for\s*([0-9]+)", 1)
@@ -63,8 +62,7 @@ def refine_per_person_quotes(raw: DataFrame) -> DataFrame:
     """Per-person quotes: the price is the last token of the text; total is price x party."""
     rows = raw.filter(F.col("site") == "Viator").distinct()
     last_token = F.substring_index(trim_ws(F.col("price_per_person")), " ", -1)
-    price = _money(F.regexp_replace(last_token, r"[^0-9.]", ""))
-    price = F.when(last_token.rlike("[0-9]"), price)
+    price = _money(bare_number(last_token))
     total = F.when(~F.coalesce(F.col("is_available"), F.lit(True)), F.lit(None)) \
         .otherwise(price * F.col("adults")).cast("decimal(12,2)")
     return rows.select(

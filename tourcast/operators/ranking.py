@@ -45,9 +45,10 @@ def position_consistency(cells: DataFrame) -> DataFrame:
     """Percent of title-country cells equal to the title's median over its present cells.
 
     The denominator is titles x countries, so a missing cell counts as different.
+    Without any cell the result is NULL.
     """
     med = cells.groupBy("title").agg(F.percentile("mean_position", 0.5).alias("_med"))
     hits = cells.join(med, "title").agg(F.count_if(F.col("mean_position") == F.col("_med")).alias("_hits"))
     n_titles = cells.select(F.count_distinct("title")).scalar()
     n_countries = cells.select(F.count_distinct("country")).scalar()
-    return hits.select((100.0 * F.col("_hits") / (n_titles * n_countries)).alias("consistency"))
+    return hits.select(F.try_divide(100.0 * F.col("_hits"), n_titles * n_countries).alias("consistency"))

@@ -92,10 +92,11 @@ def fill_suppliers(registry: DataFrame, found: DataFrame) -> DataFrame:
 
     ``found`` has ``url`` and ``supplier`` (NULL when the page named none).  A
     page with a name resolves the product; a page without one marks it
-    ``NotFound``.  Products without a page keep their values.
+    ``NotFound``.  Of several pages the latest that names a supplier counts, so a
+    later error page hides nothing.  Products without a page keep their values.
     """
     names = keep_first(found.select(F.lower("url").alias("_u"), "supplier",
-                                    F.col("captured_at")), ["_u"], [F.col("captured_at")], last=True) \
+                                    F.col("captured_at")), ["_u"], [F.col("supplier").isNotNull(), F.col("captured_at")], last=True) \
         .select("_u", F.col("supplier").alias("_found"), F.lit(True).alias("_tried"))
     j = registry.withColumn("_u", F.lower("url")).join(names, "_u", "left")
     tried = F.col("_tried").isNotNull()

@@ -36,7 +36,9 @@ def _primary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_price_alerts_query(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01") -> DataFrame:
-    return alerts.price_alerts(_listings(spark, tables_dir),
+    rows = L.refined(read_table(spark, tables_dir, "listings_raw"),
+                     only=("ingest_seq", "site", "url", "snapshot_date", "list_price"))
+    return alerts.price_alerts(rows,
                                read_table(spark, tables_dir, "watchlist"), as_of)
 
 

@@ -202,7 +202,8 @@ def monthly_billing_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_baseline_query(spark: SparkSession, tables_dir: str, site: str = "GYG",
                           before: str = "2024-07-01") -> DataFrame:
-    return audit.volume_baseline(_listings(spark, tables_dir), site, before)
+    rows = L.refined(_t(spark, tables_dir, "listings_raw"), only=("site", "city", "snapshot_date"))
+    return audit.volume_baseline(rows, site, before)
 
 
 def audit_completeness_query(spark: SparkSession, tables_dir: str, site: str = "GYG",
@@ -233,7 +234,7 @@ def collection_volume_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_layers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _t(spark, tables_dir, "listings_raw")
-    return audit.audit_layers(raw, L.refined(raw))
+    return audit.audit_layers(raw, L.refined(raw, only=("site", "snapshot_date")))
 
 
 # Reference SQL (DuckDB, tables as views by name) for the results above that SQL states directly.

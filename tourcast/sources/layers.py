@@ -41,9 +41,11 @@ def has_versions(spark: SparkSession, path: str) -> bool:
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    versions = _versions(spark, path)
+    fs, _ = _fs(spark, path)
+    # A version without its marker is one whose write did not end.
+    versions = [v for v in _versions(spark, path) if fs.exists(_fs(spark, f"{path.rstrip('/')}/v{v:06d}/_SUCCESS")[1])]
     if not versions:
-        raise FileNotFoundError(f"no table versions under {path}")
+        raise FileNotFoundError(f"no complete table version under {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/v{versions[-1]:06d}")
 
 
