@@ -78,8 +78,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     units = stage(map_texts(docs, key, text, rows, "id long, start int, end int, digest binary"), "units")
     read = docs.sparkSession.read.parquet(units)
     place = F.struct("id", "end")
-    first = (read.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last").select("digest", "first"))
+    # Staged, so that the join deals out both sides itself and can split a frequent digest.
+    first = materialize(read.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                        .where("first != last").select("digest", "first"))
     spans = materialize(
         read.join(first, "digest").where(place != F.col("first"))
         .groupBy(F.col("id").alias(key)).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
