@@ -45,7 +45,7 @@ class TokenCounter:
         self.added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
         self.marks = added
         self.split = regex.compile(WITH_SPACE).findall
-        self.counts = Memo(self._of_chunk)
+        self.counts = Memo(self._of_chunk, half=400_000)
 
     def _of_chunk(self, chunk: str) -> int:
         if len(chunk) > 1 and chunk[-1] in ".,;:!?" and chunk[:-1].strip(" ").isalpha():
