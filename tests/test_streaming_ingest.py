@@ -49,8 +49,8 @@ def test_restart_and_late_file(spark, scratch):
     expected = L.refined(day1.unionByName(day2).unionByName(late)).select(*L.REFINED_COLUMNS)
     assert rows_of(ingest.refined_table(spark, state)) == rows_of(expected)
     assert sorted(r.ingest_seq for r in ingest.refined_table(spark, state).collect()) == [1, 4, 5]
-    quarantined = spark.read.parquet(f"{state}/quarantine").select("ingest_seq").distinct().collect()
-    assert [r.ingest_seq for r in quarantined] == [3]
+    quarantined = spark.read.parquet(f"{state}/quarantine").select("ingest_seq").collect()
+    assert [r.ingest_seq for r in quarantined] == [3]  # later batches do not repeat it
 
 
 def test_replayed_batch_is_idempotent(spark, scratch):

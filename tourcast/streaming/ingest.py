@@ -8,7 +8,8 @@ Every micro-batch is idempotent under replay:
 1. its raw rows are written to a "seen" table partitioned by collection day
    and batch id, overwriting only that batch's partitions;
 2. every day the batch touches is rebuilt from *all* raw rows seen for that
-   day so far, and written over that day's refined partition only.
+   day so far, and written over that day's refined partition only;
+3. its own rows without a readable day go to the quarantine, once.
 
 So a late file replaces its day with the refinement of every file of that
 day, never only the new rows, and the final table equals a batch refinement
@@ -44,16 +45,17 @@ def _process_batch(spark: SparkSession, seen_path: str, refined_path: str, quara
         seen_all = spark.read.schema(f"{RAW_SCHEMA}, day string, batch_id int").parquet(seen_path)
         # The days this batch touched, read back from its own seen partitions
         # (a few small files) rather than by scanning the batch's input again.
-        days = [r["day"] for r in seen_all.filter(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        own = seen_all.filter(F.col("batch_id") == batch_id)
+        (L.refine_listings(own.filter(F.col("day") == NO_DAY).drop("day", "batch_id"))[1]
+         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
+        days = [r["day"] for r in own.filter(F.col("day") != NO_DAY).select("day").distinct().collect()]
         if not days:
             return
         seen = seen_all.filter(F.col("day").isin(days)).drop("day", "batch_id")
-        good, bad = L.refine_listings(seen)
-        (good.select(*REFINED_COLUMNS).hint("rebalance", "snapshot_date").write.mode("overwrite")
+        (L.refined(seen).select(*REFINED_COLUMNS).hint("rebalance", "snapshot_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
          .parquet(refined_path))
-        (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
     return run
 
 
@@ -63,7 +65,8 @@ def ingest_incrementally(spark: SparkSession, landing_path: str, state_path: str
 
     ``state_path`` holds the stream checkpoint, the seen-rows table, the
     refined table (``refined/``, partitioned by collection day) and the
-    quarantine.  Processed input files move to ``archive_path``.  Returns the
+    quarantine.  Processed input files move to ``archive_path`` once a later
+    batch starts, so those of the last batch stay until then.  Returns the
     started query; with ``trigger_once`` it processes what is available and
     stops.  ``max_files_per_trigger`` bounds a micro-batch, so a backfill of
     many landed files runs as several batches rather than one.
