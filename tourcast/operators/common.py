@@ -50,6 +50,7 @@ def union_sites(frames: Mapping[str, DataFrame], distinct: bool = False) -> Data
     for site, df in frames.items():
         tagged = df.drop("site").withColumn("site", F.lit(site))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    out = out.select(*[c for c in out.columns if c != "site"], "site")
     return out.distinct() if distinct else out
 
 

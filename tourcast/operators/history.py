@@ -353,6 +353,23 @@ def month_over_month(primary: DataFrame, keys: Sequence[str] = PRODUCT,
                          growth.alias("growth_pct"))
 
 
+def growth_summary(clean: DataFrame, primary: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
+    """Mean and highest monthly growth of each measure, and the month of the highest.
+
+    NULL for products with limited data, and for bookings that never grew.
+    """
+    keys = list(keys)
+    growth, month, top = F.col("growth_pct"), F.col("month_end"), F.col("_max")
+    stats = month_over_month(primary, keys).groupBy(*keys, "measure").agg(
+        F.avg(growth).alias("_mean"), F.max(growth).alias("_max"),
+        F.min_by(month, F.struct(-growth, month)).alias("_month"))
+    limited = product_summary(clean, keys).select(*keys, "limited_data")
+    shown = ~F.col("limited_data") & ((F.col("measure") != "booked") | (top > 0))
+    return stats.join(limited, keys).select(
+        *keys, "measure", F.when(shown, F.col("_mean")).alias("mean_growth_pct"),
+        F.when(shown, top).alias("max_growth_pct"), F.when(shown, F.col("_month")).alias("best_month"))
+
+
 def review_moving_average(primary: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Mean review count of each row and the two before it; NULL unless all three exist."""
     keys = list(keys)

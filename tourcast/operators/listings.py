@@ -52,6 +52,22 @@ def validate_dates(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked, rejected
 
 
+def validate_sheets(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accept or reject each landed file as a whole: one unreadable date rejects all its rows.
+
+    Returns ``(sheets, accepted)``: the row counts and verdict per ``source_file``, and the
+    junk-free raw rows of the accepted files.
+    """
+    rows = drop_junk_rows(raw)
+    day = dates.snapshot_date(F.col("snapshot_date"))
+    sheets = (distinct_rows(rows.select("source_file", "ingest_seq", "snapshot_date")).groupBy("source_file")
+              .agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(day.isNull()).alias("bad_rows"))
+              .withColumn("accepted", F.col("bad_rows") == 0))
+    rejected = sheets.filter(~F.col("accepted")).select(F.col("source_file").alias("_file"))
+    accepted = distinct_rows(rows).join(rejected, F.col("source_file").eqNullSafe(F.col("_file")), "left_anti")
+    return sheets, accepted
+
+
 def parsed_fields(df: DataFrame, url_cleaned: bool = False) -> dict:
     """The parsed form of every listing text field, as named column expressions.
 

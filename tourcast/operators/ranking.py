@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,23 @@ def position_consistency(cells: DataFrame) -> DataFrame:
     n_titles = cells.select(F.count_distinct("title")).scalar()
     n_countries = cells.select(F.count_distinct("country")).scalar()
     return hits.select(F.try_divide(100.0 * F.col("_hits"), n_titles * n_countries).alias("consistency"))
+
+
+def supplier_visibility(listings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each supplier's products, share of listings and positions per city and month.
+
+    Shares are of all the city's listings with a product key, those without a known supplier included.
+    """
+    month, pos = F.trunc("snapshot_date", "month"), F.col("position")
+    products = (listings.filter(F.col("uid").isNotNull()).groupBy("city", month.alias("month"), "site", "uid")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.min(pos).alias("_best"),
+                     F.sum(pos.cast("long")).alias("_sum"), F.count(pos).alias("_placed")))
+    known = (registry.filter((F.col("supplier_status") == "found") & F.col("supplier").isNotNull())
+             .groupBy("site", "uid").agg(F.min("supplier").alias("supplier")))
+    out = (products.join(known, ["site", "uid"], "left").groupBy("city", "month", "supplier")
+           .agg(F.count(F.lit(1)).alias("products"), F.sum("_rows").alias("listings"),
+                F.min("_best").alias("best_position"),
+                F.try_divide(F.sum("_sum"), F.sum("_placed")).alias("mean_position")))
+    total = F.sum("listings").over(Window.partitionBy("city", "month"))
+    return (out.withColumn("share_pct", 100 * F.col("listings") / total).filter(F.col("supplier").isNotNull())
+            .select("city", "month", "supplier", "products", "listings", "share_pct", "best_position", "mean_position"))

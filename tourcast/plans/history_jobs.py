@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourcast.functions.keys import city_from_text
 from tourcast.operators import alerts, currency, history as H, listings as L, periods, ranking
 from tourcast.session import materialize
 from tourcast.tables import read_table
@@ -68,6 +69,27 @@ def convert_currency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("ingest_seq", "currency", "price_eur")
 
 
+def market_prices_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price levels of every site and city in euros."""
+    rows = L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True,
+                     only=("ingest_seq", "site", "uid", "city", "snapshot_date"))
+    return currency.market_prices(currency.convert_currency(currency.with_currency(rows),
+                                                            read_table(spark, tables_dir, "fx_rates")))
+
+
+def unknown_symbols_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price symbols that no currency is known for, with the cities that show them."""
+    raw = read_table(spark, tables_dir, "listings_raw").select("ingest_seq", "city", "list_price")
+    return currency.unknown_symbols(L.split_currency(raw).withColumn("city", city_from_text(F.col("city"))))
+
+
+def supplier_visibility_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which suppliers fill each city's result lists, month by month."""
+    rows = L.refined(read_table(spark, tables_dir, "listings_raw"),
+                     only=("ingest_seq", "site", "uid", "city", "snapshot_date", "position"))
+    return ranking.supplier_visibility(rows, read_table(spark, tables_dir, "registry"))
+
+
 def audit_currency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     priced = currency.with_currency(_listings(spark, tables_dir, keep_text=True))
     return currency.audit_currency(priced).select("ingest_seq", "city", "expected_currency", "currency")
@@ -140,6 +162,12 @@ def month_over_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.month_over_month(_primary(spark, tables_dir))
 
 
+def growth_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly growth of each product's reviews and bookings, summed up."""
+    clean = _clean(spark, tables_dir, stage=True)
+    return H.growth_summary(clean, H.primary_rows(clean))
+
+
 def review_moving_average_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.review_moving_average(_primary(spark, tables_dir))
 
