@@ -36,10 +36,24 @@ def product_report(clean: DataFrame, keys: Sequence[str] = REQUEST_KEYS) -> Data
     season = H.price_seasonality(primary, keys)
     bookings = H.booking_summary(primary, keys)
     discounts = H.discount_stats(clean, keys)
+    best_month = F.col("is_best_month")
+    velocity = H.review_velocity(primary, keys).filter(best_month).select(
+        *keys, F.col("velocity").alias("reviews_per_day"), F.col("month").alias("best_review_month"))
+    shares = H.category_share(clean, keys).groupBy(*keys).agg(
+        F.first("categories").alias("categories"), F.first("top_category").alias("top_category"),
+        F.max("share").alias("top_category_share"))
+    positions = H.position_stats(primary, keys).select(*keys, "mean_position", "median_position",
+                                                       F.col("min_position").alias("best_position"))
+    grown = H.growth_summary(clean, primary, keys)
+    growth = grown.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("measure") == measure, F.col(c))).alias(f"{name}_{c}")
+        for measure, name in (("review_count", "review"), ("booked", "booking"))
+        for c in ("mean_growth_pct", "max_growth_pct", "best_month")])
     out = summary
     for part, how in ((primary_cat.withColumnRenamed("rows", "primary_rows"), "left"), (trend, "left"),
                       (changes, "left"), (reviews, "left"), (season, "left"), (bookings, "left"),
-                      (discounts, "left")):
+                      (discounts, "left"), (velocity, "left"), (shares, "left"), (positions, "left"),
+                      (growth, "left")):
         out = out.join(part, keys, how)
     return out
 
@@ -96,8 +110,21 @@ def product_insights(report: DataFrame, currencies: DataFrame, keys: Sequence[st
     bookings = F.when(F.col("total_booked").isNotNull(), F.format_string(
         "It recorded %d bookings, %.2f per day, peaking at %d on %s.", F.col("total_booked"),
         F.col("per_day"), F.col("peak_booked"), F.col("peak_date").cast("string")))
+    pace = F.when(F.col("reviews_per_day") > 0, F.format_string(
+        "It gained %.2f reviews per day, most in %s.", F.col("reviews_per_day"),
+        F.date_format("best_review_month", "MMMM yyyy")))
+    place = F.when(F.col("mean_position").isNotNull(), F.format_string(
+        "In its main category it stood at position %.1f on average and %d at best.",
+        F.col("mean_position"), F.col("best_position")))
+    category = F.when(F.col("categories") > 1, F.format_string(
+        "It appeared in %d categories, most often in %s (%.0f%% of its listings).", F.col("categories"),
+        F.col("top_category"), 100 * F.col("top_category_share")))
+    grew = F.when(F.col("booking_max_growth_pct").isNotNull(), F.format_string(
+        "Bookings grew fastest in %s, by %.1f%% over the month before.",
+        F.date_format("booking_best_month", "MMMM yyyy"), F.col("booking_max_growth_pct")))
     short = F.array(F.lit("Limited data: fewer than 40 days of history."), seen, price, reviews)
-    full = F.array(seen, price, trend, steps, overall, discount, season, reviews, bookings)
+    full = F.array(seen, price, trend, steps, overall, discount, season, reviews, pace, bookings, grew, place,
+                   category)
     sentences = F.filter(F.when(F.col("limited_data"), short).otherwise(full), lambda s: s.isNotNull())
     return r.select(*keys, "limited_data", "currency", sentences.alias("sentences"),
                     F.array_join(sentences, " ").alias("insights"))

@@ -11,19 +11,20 @@ from tourcast.tables import read_table
 
 
 def _report_parts(spark: SparkSession, tables_dir: str, as_of: str):
-    listings = materialize(L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True))
     requests = read_table(spark, tables_dir, "report_requests")
-    rows = periods.history_for_requests(listings, requests, as_of)
+    # Only the requested products' rows are staged, never the whole listings.
+    rows = materialize(periods.history_for_requests(
+        L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True), requests, as_of))
     clean = materialize(H.clean_history(rows, read_table(spark, tables_dir, "links"), RP.REQUEST_KEYS))
     report = RP.product_report(clean, RP.REQUEST_KEYS)
-    info = periods.open_requests(requests).select("request_id", "viewer", "email", "period")
-    return listings, report, info
+    info = periods.open_requests(requests).select("request_id", "viewer", "email", "period", "site", "uid")
+    return rows, report, info
 
 
 def product_history_report_query(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-03") -> DataFrame:
-    """One report row per open request with history in its period: all scalar statistics."""
+    """One report row per open request: all scalar statistics, NULL without history in its period."""
     _, report, info = _report_parts(spark, tables_dir, as_of)
-    return info.join(report, "request_id")
+    return info.join(report.drop("site", "uid"), "request_id", "left")
 
 
 def product_insights_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,9 +37,9 @@ def product_insights_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def viewer_digest_query(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-03") -> DataFrame:
     """Every recipient's product overviews, gathered in one row per recipient."""
-    listings, report, info = _report_parts(spark, tables_dir, as_of)
-    insights = RP.product_insights(report, RP.product_currency(listings), RP.REQUEST_KEYS)
-    overviews = (info.join(report.select("request_id", "site", "uid", "title", "rows", "mean_price", "trend"),
+    rows, report, info = _report_parts(spark, tables_dir, as_of)
+    insights = RP.product_insights(report, RP.product_currency(rows, RP.REQUEST_KEYS), RP.REQUEST_KEYS)
+    overviews = (info.join(report.select("request_id", "title", "rows", "mean_price", "trend"),
                            "request_id")
                  .join(insights.select("request_id", "insights"), "request_id", "left"))
     return RP.viewer_digest(overviews.withColumn("period", F.coalesce("period", F.lit(""))))
