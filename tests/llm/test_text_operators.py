@@ -142,6 +142,12 @@ def test_repeated_passages_go_and_short_phrases_stay(spark):
     assert rows[1][1][span.start:span.end].strip() == passage
 
 
+def test_repeated_short_lines_go_whatever_stands_before_them(spark):
+    rows = [(i, f"Guide {i} opens with words of its own.\nSubscribe to our weekly letter.\nYes.\nGuide {i} ends.") for i in range(3)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: rows[0][1], **{i: rows[i][1].replace("Subscribe to our weekly letter.\n", "") for i in (1, 2)}}
+
+
 def test_language_of_made_up_texts(spark):
     syllables = {"en": "the th ing and er wh", "de": "der sch ung ein ich ö", "fr": "le eau é que oi è", "es": "el ción ñ os ado que"}
     rng, rows = np.random.default_rng(3), []

@@ -3,7 +3,8 @@
 Each text is cut into units at line breaks and sentence ends, so that a passage is found
 wherever it was pasted.  A unit is compared by a 128-bit digest of its normalised words.
 Units too short to tell (``MIN_WORDS``) are compared, and removed, together with as many
-preceding units as they need, so short stock phrases alone are left in place.
+preceding units as they need, so short stock phrases inside a line are left in place.
+Whole lines are compared on their own as well, from ``MIN_LINE_WORDS`` on.
 """
 
 from __future__ import annotations
@@ -24,16 +25,18 @@ from tourcast.session import materialize, remove_staged, stage
 ship_by_value(__name__)
 
 MIN_WORDS = 14
+MIN_LINE_WORDS = 2  # a single word, such as a bracket or an answer, is part of its surroundings
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
 # Pieces that tile a text: each ends with its closing marks and the white space after them.
 UNIT = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
+LINE = re.compile(r"[^\n]*\n\s*|[^\n]+")
 EDGES = " \t\r\n.!?,;:\"'()[]«»“”„-*#"
 
 
 def units_of(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
-    """``(start, end, digest)`` of every run of units that can be compared; offsets in characters.
+    """``(start, end, digest)`` of every run of units and every short line that can be compared.
 
-    A run ends with each unit and starts as late as ``min_words`` allow.
+    Offsets are in characters.  A run ends with each unit and starts as late as ``min_words`` allow.
     """
     found, recent, end = [], deque(), 0
     for piece in UNIT.findall(text):
@@ -47,6 +50,10 @@ def units_of(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, byte
             held -= len(recent.popleft()[1])
         if held >= min_words:
             found.append((recent[0][0], end, xxhash.xxh3_128_digest(" ".join(w for _, own in recent for w in own))))
+    for line in LINE.finditer(text):
+        words = line[0].lower().strip(EDGES).split()
+        if MIN_LINE_WORDS <= len(words) < min_words:
+            found.append((*line.span(), xxhash.xxh3_128_digest("\n" + " ".join(words))))
     return found
 
 
