@@ -148,6 +148,17 @@ def test_repeated_short_lines_go_whatever_stands_before_them(spark):
     assert found == {0: rows[0][1], **{i: rows[i][1].replace("Subscribe to our weekly letter.\n", "") for i in (1, 2)}}
 
 
+def test_repeated_passages_go_whole_wherever_they_begin(spark):
+    # Made-up words; the passages lie inside sentences, the second has no sentence end, the third no spaces.
+    sentences = "harbour boats leave at dawn. They return with the tide and sell their catch to the inns"
+    endless = " ".join(f"word{i}" for i in range(80))
+    unspaced = "港口的船在黎明离开并随着潮水返回来"
+    rows = [(1, f"We saw that {sentences} nearby."), (2, f"Some say {sentences} of town."), (3, f"First {endless} then."),
+            (4, f"Second {endless} after."), (5, f"甲{unspaced}乙"), (6, f"丙{unspaced}丁"), (7, "no " * 40)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**dict(rows), 2: "Some say of town.", 4: "Second after.", 6: "丙丁", 7: "no " * 14}
+
+
 def test_language_of_made_up_texts(spark):
     syllables = {"en": "the th ing and er wh", "de": "der sch ung ein ich ö", "fr": "le eau é que oi è", "es": "el ción ñ os ado que"}
     rng, rows = np.random.default_rng(3), []

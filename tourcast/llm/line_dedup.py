@@ -1,120 +1,225 @@
-"""Removes lines and sentences that an earlier document, or the same one, already holds.
+"""Removes passages and lines that an earlier document, or the same one, already holds.
 
-Each text is cut into units at line breaks and sentence ends, so that a passage is found
-wherever it was pasted.  A unit is compared by a 128-bit digest of its normalised words.
-Units too short to tell (``MIN_WORDS``) are compared, and removed, together with as many
-preceding units as they need, so short stock phrases inside a line are left in place.
-Whole lines are compared on their own as well, from ``MIN_LINE_WORDS`` on.
+A passage is any run of ``MIN_WORDS`` words or more, wherever it begins and ends; a line is
+compared as a whole from ``MIN_LINE_WORDS`` on.  Case and punctuation do not count.  Comparing
+the run at every word would take a row per word, so a first pass compares only marks: the run of
+``MARK_WORDS`` words with the least hash inside each longer run.  Equal runs have equal marks,
+so the second pass compares, exactly, just the runs whose mark stands in several places.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from tourcast.functions.shipping import ship_by_value
-from tourcast.llm.texts import map_texts
+from tourcast.functions.shipping import ship_by_value, worker_memo
+from tourcast.llm.texts import Memo
 from tourcast.session import materialize, remove_staged, stage
 
 ship_by_value(__name__)
 
 MIN_WORDS = 14
 MIN_LINE_WORDS = 2  # a single word, such as a bracket or an answer, is part of its surroundings
+MARK_WORDS = 6
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
-# Pieces that tile a text: each ends with its closing marks and the white space after them.
-UNIT = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
-LINE = re.compile(r"[^\n]*\n\s*|[^\n]+")
+CHUNK = 2_000_000   # characters worked on at once, about
+# Scripts written without spaces: each of their characters counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+CHARACTER = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+SPACE = re.compile(r"\s*")
 EDGES = " \t\r\n.!?,;:\"'()[]«»“”„-*#"
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def units_of(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
-    """``(start, end, digest)`` of every run of units and every short line that can be compared.
+def word_hash(word: str) -> int:
+    """64 bits of a word without its case and outer punctuation; 0 if nothing else is in it."""
+    word = word.lower().strip(EDGES)
+    return (xxhash.xxh3_64_intdigest(word) or 1) if word else 0
 
-    Offsets are in characters.  A run ends with each unit and starts as late as ``min_words`` allow.
-    """
-    found, recent, end = [], deque(), 0
-    for piece in UNIT.findall(text):
-        start, end = end, end + len(piece)
-        words = piece.lower().strip(EDGES).split()
-        if not words:
-            continue
-        recent.append((start, words))
-        held = sum(len(w) for _, w in recent)
-        while held - len(recent[0][1]) >= min_words:
-            held -= len(recent.popleft()[1])
-        if held >= min_words:
-            found.append((recent[0][0], end, xxhash.xxh3_128_digest(" ".join(w for _, own in recent for w in own))))
-    for line in LINE.finditer(text):
-        words = line[0].lower().strip(EDGES).split()
-        if MIN_LINE_WORDS <= len(words) < min_words:
-            found.append((*line.span(), xxhash.xxh3_128_digest("\n" + " ".join(words))))
-    return found
-
-
-@F.pandas_udf(SPANS)
-def _merged(starts: pd.Series, ends: pd.Series) -> pd.Series:
-    """Overlapping and adjoining spans, sorted by start, as one."""
-    def merge(spans):
-        out = []
-        for start, end in spans:
-            if out and start <= out[-1]["end"]:
-                out[-1]["end"] = max(end, out[-1]["end"])
-            else:
-                out.append({"start": start, "end": end})
-        return out
-    return pd.Series([merge(zip(s.tolist(), e.tolist())) for s, e in zip(starts, ends)], dtype=object)
-
-
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``key`` and ``removed``: the spans of each document that repeat an earlier unit.
-
-    The earliest unit by (``key``, offset) is the one that stays.  Digests are counted with a
-    map-side combine and only repeated ones are joined back, so a line that a third of all
-    documents share is never gathered in one task.
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on."""
+    count, factor = max(0, len(hashes) - size + 1), np.ones(1, np.uint64)
+    total = np.zeros(count, np.uint64)
+    for i in range(size):
+        factor = factor * FACTOR
+        total += hashes[i:i + count] * factor
+    return total
+
+
+class Units:
+    """The runs of ``size`` words and the shorter whole lines of some texts.
+
+    ``start`` counts words from the beginning of the unit's text, ``owner``.  ``mark`` is the
+    place of a run's mark in the same count; a line is its own mark, at ``-1 - start``.
     """
-    def rows(keys, texts):
-        out = [(k, *u) for k, t in zip(keys.to_pylist(), texts) if k is not None for u in units_of(t, min_words)]
-        return list(zip(*out)) or [[], [], [], []]
 
-    units = stage(map_texts(docs, key, text, rows, "id long, start int, end int, digest binary"), "units")
-    read = docs.sparkSession.read.parquet(units)
-    place = F.struct("id", "end")
+    def __init__(self, texts: list[str], hash_of: Memo, size: int):
+        words, line_ends, text_ends = [], [], []
+        for text in texts:
+            if not text.isascii():
+                text = CHARACTER.sub(r" \g<0> ", text)
+            for line in text.split("\n"):
+                words += line.split()
+                line_ends.append(len(words))
+            text_ends.append(len(words))
+        hashes = np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words))
+        used = np.flatnonzero(hashes)
+        self.hashes, self.size = hashes[used], size
+        line_ends, text_ends = np.searchsorted(used, line_ends), np.searchsorted(used, text_ends)
+        owner = np.repeat(np.arange(len(texts)), np.diff(text_ends, prepend=0))
+        begin = np.r_[0, text_ends][:-1]
+
+        mark_words = min(MARK_WORDS, size)
+        marks = run_hashes(self.hashes, mark_words)
+        runs = np.flatnonzero(owner[:max(0, len(owner) - size + 1)] == owner[size - 1:])
+        least = runs
+        if len(runs):
+            least = runs + np.lib.stride_tricks.sliding_window_view(marks, size - mark_words + 1).argmin(1)[runs]
+
+        lines, length = np.r_[0, line_ends][:-1], np.diff(line_ends, prepend=0)
+        short = (length >= MIN_LINE_WORDS) & (length < size)
+        lines, length = lines[short], length[short]
+
+        self.at = np.r_[runs, lines]
+        self.length = np.r_[np.full(len(runs), size), length]
+        self.owner = owner[self.at]
+        self.start = self.at - begin[self.owner]
+        self.mark = np.r_[least - begin[self.owner[:len(runs)]], -1 - self.start[len(runs):]]
+        self.mark_hash = np.r_[marks[least], self._of_lines(self.hashes, lines, length)]
+
+    @staticmethod
+    def _of_lines(hashes: np.ndarray, lines: np.ndarray, length: np.ndarray) -> np.ndarray:
+        total, factor = length.astype(np.uint64) * ~FACTOR, np.ones(1, np.uint64)
+        for i in range(length.max(initial=0)):
+            factor, inside = factor * FACTOR, length > i
+            total[inside] += hashes[lines[inside] + i] * factor
+        return total
+
+    def digests(self, chosen: np.ndarray) -> list[np.ndarray]:
+        """128 bits of each chosen unit, as two columns."""
+        mixed = (self.hashes ^ (self.hashes >> np.uint64(29))) * ~(FACTOR << np.uint64(1))
+        runs = chosen & (self.length == self.size)
+        lines = chosen & ~runs
+        return [np.r_[run_hashes(h, self.size)[self.at[runs]], self._of_lines(h, self.at[lines], self.length[lines])].view(np.int64)
+                for h in (self.hashes, mixed)]
+
+
+def _map_units(docs: DataFrame, size: int, rows_of, schema: str) -> DataFrame:
+    """Rows that ``rows_of(units, batch)`` makes of ``docs``: the row of each in ``batch``, and further columns."""
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(batches):
+        hash_of = worker_memo("line_words", lambda: Memo(word_hash))
+        for batch in batches:
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            parts = np.cumsum([len(t) for t in texts]) // CHUNK
+            cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]
+            for a, b in zip(cuts, cuts[1:]):
+                part = batch.slice(a, b - a)
+                owner, *columns = rows_of(Units(texts[a:b], hash_of, size), part)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), *map(pa.array, columns)], names)
+
+    return docs.mapInArrow(run, schema)
+
+
+def _marks(units: Units, batch: pa.RecordBatch) -> list[np.ndarray]:
+    # Neighbouring runs mostly share their mark.
+    new = np.r_[True, (np.diff(units.mark) != 0) | (np.diff(units.owner) != 0)][:len(units.mark)]
+    return [units.owner[new], units.mark[new].astype(np.int32), units.mark_hash[new].view(np.int64)]
+
+
+def _marked(units: Units, batch: pa.RecordBatch) -> list[np.ndarray]:
+    found = batch.column(2)
+    place = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy()) << 32
+    chosen = np.isin((units.owner << 32) + units.mark, place + found.flatten().to_numpy())
+    order = np.r_[np.flatnonzero(chosen & (units.length == units.size)), np.flatnonzero(chosen & (units.length < units.size))]
+    return [units.owner[order], units.start[order].astype(np.int32), units.length[order].astype(np.int32), *units.digests(chosen)]
+
+
+def _repeated(rows: DataFrame, digest: list[str]) -> DataFrame:
+    """``rows`` whose ``digest`` stands in several places, with the ``first`` of these.
+
+    Digests are counted with a map-side combine and only repeated ones are joined back, so a
+    line that a third of all documents share is never gathered in one task.
+    """
+    place = F.struct("id", "at")
     # Staged, so that the join deals out both sides itself and can split a frequent digest.
-    first = materialize(read.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                        .where("first != last").select("digest", "first"))
-    spans = materialize(
-        read.join(first, "digest").where(place != F.col("first"))
-        .groupBy(F.col("id").alias(key)).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
-        .withColumn("removed", _merged("removed.start", "removed.end")))
-    remove_staged(docs.sparkSession, units)
+    first = materialize(rows.groupBy(*digest).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                        .where("first != last").select(*digest, "first"))
+    return rows.join(first, digest)
+
+
+def repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """``key``, ``starts`` and ``ends``: the words of each document that repeat an earlier place.
+
+    The earliest place by (``key``, offset) is the one that stays.
+    """
+    spark = docs.sparkSession
+    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
+    marks = stage(_map_units(docs, min_words, _marks, "id long, at int, mark long"), "marks")
+    found = _repeated(spark.read.parquet(marks), ["mark"]).groupBy("id").agg(F.collect_list("at").alias("found"))
+    units = stage(_map_units(docs.join(found, "id"), min_words, _marked, "id long, at int, length int, high long, low long"), "units")
+    remove_staged(spark, marks)
+    # Where a run overlaps its own first place, as in "no no no", that place stays whole.
+    kept = F.when(F.col("first.id") == F.col("id"), F.col("first.at") + F.col("length")).otherwise(0)
+    words = materialize(
+        _repeated(spark.read.parquet(units), ["high", "low"]).where(F.struct("id", "at") != F.col("first"))
+        .select("id", F.greatest("at", kept).alias("start"), (F.col("at") + F.col("length")).alias("end"))
+        .groupBy(F.col("id").alias(key)).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    remove_staged(spark, units)
+    return words
+
+
+def spans_of(text: str, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Characters taken up by the words from each start to before its end, with the white space after them.
+
+    A line break stays if text before it on its line does.
+    """
+    words = [m.span() for m in WORD.finditer(text) if m[0].lower().strip(EDGES)]
+    count = len(words)
+    held = np.cumsum(np.bincount(np.minimum(starts, count), minlength=count + 1)
+                     - np.bincount(np.minimum(ends, count), minlength=count + 1)) > 0
+    borders = np.flatnonzero(np.diff(held, prepend=False)).tolist()
+    spans = []
+    for a, b in zip(borders[::2], borders[1::2]):
+        start, last = words[a][0], words[b - 1][1]
+        end = SPACE.match(text, last).end()
+        if text[text.rfind("\n", 0, start) + 1:start].strip() and (line_end := text.find("\n", last, end)) >= 0:
+            end = line_end
+        spans.append((start, end))
     return spans
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    def cut(t, s, e):
-        if t is None or s is None:
-            return t
-        return "".join(t[a:b] for a, b in zip([0, *e], [*s, len(t)]))
-    return pd.Series([cut(*x) for x in zip(text, starts, ends)], dtype=object)
+@F.pandas_udf(StructType().add("text", StringType()).add("removed", SPANS))
+def _without(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    texts, removed = [], []
+    for t, s, e in zip(text, starts, ends):
+        spans = [] if t is None or s is None else spans_of(t, s, e)
+        if spans:
+            t = "".join(t[a:b] for a, b in zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), len(t)]))
+        texts.append(t)
+        removed.append([{"start": a, "end": b} for a, b in spans])
+    return pd.DataFrame({"text": pd.Series(texts, dtype=object), "removed": pd.Series(removed, dtype=object)})
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` without repeated units in ``text``, and the removed spans in ``removed``.
+    """``docs`` without repeated passages and lines in ``text``, and the removed spans in ``removed``.
 
     ``removed`` is an array of ``start`` and ``end`` offsets into the original text, empty
     where nothing was removed.  ``key`` names a text: rows equal in it count as one document,
     and rows without it stay as they are.  Null texts stay null.  A column called ``removed``
     is replaced; others pass through.
     """
-    spans = repeated_spans(docs, key, text, min_words)
-    joined = docs.drop("removed").join(spans, key, "left")
-    cut = _without(F.col(text), F.col("removed.start"), F.col("removed.end"))
-    return (joined.withColumn(text, cut)
-            .withColumn("removed", F.coalesce("removed", F.array().cast(SPANS))))
+    words = repeated_words(docs, key, text, min_words).select(key, F.struct("starts", "ends").alias("removed"))
+    joined = docs.drop("removed").join(words, key, "left")
+    cut = joined.withColumn("removed", _without(F.col(text), F.col("removed.starts"), F.col("removed.ends")))
+    return cut.withColumn(text, F.col("removed.text")).withColumn("removed", F.col("removed.removed"))
