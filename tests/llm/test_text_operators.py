@@ -174,6 +174,16 @@ def test_language_of_made_up_texts(spark):
     assert found[900] == found[901] == "und"
 
 
+def test_long_words_count_whole():
+    word = "".join(np.random.default_rng(4).choice(list("港口船aéß7-"), 120_000))
+    for w in (word, word[:101], word[:language_id.PIECE // 2], "a" * (language_id.PIECE - 2), "a" * (language_id.PIECE - 1), "7" * 200):
+        plain = np.bincount(np.array(language_id.ngram_buckets(w), np.int64), minlength=language_id.BUCKETS)
+        assert (language_id.ngram_counts(w) == plain).all()
+    sums = language_id.WordSums(np.ones((language_id.BUCKETS, 1)), size=100_000)
+    letters = "港口" * 500
+    assert sums.total("-" * 150 + letters).tolist() == [3 * 3002 - 3] * 2 and not sums
+
+
 def test_misspelt_terms_and_quotations():
     lexicon = toxicity.Lexicon({"scoundrel": 4.0, "oaf": 3.0}, frozenset({"scoundrels"}))
     found = {w: lexicon.weight(w) for w in ("Scoundrel!", "scoundrl", "scoumdrel", "sscoundrel", "scoundrels", "oaf", "oak", "harbour", "")}

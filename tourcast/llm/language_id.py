@@ -21,6 +21,8 @@ ship_by_value(__name__)
 SAMPLE = 2_000       # documents to learn from, about evenly from all languages
 BUCKETS = 1_021      # of n-grams; a prime spreads them
 PENALTY = 1_000.0    # weight of training errors
+LONGEST = 100        # characters of a word whose n-grams are remembered; longer ones are counted each time
+PIECE = 100_000      # bytes of a long word counted at once
 UNKNOWN = "und"
 # Families by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
@@ -40,23 +42,39 @@ def family(lang: str) -> str:
     return FAMILY_OF.get(lang.lower().split("-")[0], lang)
 
 
-def ngram_buckets(word: str) -> list[int]:
-    """Buckets of the 1- to 3-grams of a word's UTF-8 bytes, ends marked; none without a letter."""
-    letters = word.lower()[:100]
+def marked_letters(word: str) -> bytes:
+    """A word's letters in lower case as UTF-8, ends marked; nothing without a letter."""
+    letters = word.lower()
     if not letters.isalpha():
         letters = "".join(filter(str.isalpha, letters))
-    if not letters:
-        return []
-    x = f"<{letters}>".encode("utf-8", "surrogatepass")
+    return f"<{letters}>".encode("utf-8", "surrogatepass") if letters else b""
+
+
+def ngram_buckets(word: str) -> list[int]:
+    """Buckets of the 1- to 3-grams of ``marked_letters``."""
+    x = marked_letters(word)
     return [*x, *((257 * a + b) % BUCKETS for a, b in zip(x, x[1:])),
             *((66_049 * a + 257 * b + c) % BUCKETS for a, b, c in zip(x, x[1:], x[2:]))]
 
 
+def ngram_counts(word: str) -> np.ndarray:
+    """How many of the n-grams of ``ngram_buckets`` fall into each bucket, for words of any length."""
+    x, counts = np.frombuffer(marked_letters(word), np.uint8), np.zeros(BUCKETS, np.int64)
+    for at in range(0, len(x), PIECE):
+        a = x[at:at + PIECE + 2].astype(np.int64)  # two bytes more, for the n-grams that begin in this piece
+        b, c = a[1:PIECE + 1], a[2:]
+        counts += np.bincount(a[:PIECE], minlength=BUCKETS)
+        counts += np.bincount((257 * a[:len(b)] + b) % BUCKETS, minlength=BUCKETS)
+        counts += np.bincount((66_049 * a[:len(c)] + 257 * b[:len(c)] + c) % BUCKETS, minlength=BUCKETS)
+    return counts
+
+
 class WordSums(dict):
     """Row numbers of words in a table of their summed weights; starts anew when full."""
 
     def __init__(self, weights: np.ndarray, size: int = 400_000):
         super().__init__()
+        self.weights = weights
         self.columns, self.table = weights.T.tolist(), np.zeros((size, weights.shape[1] + 1), np.float32)
 
     def __missing__(self, word: str) -> int:
@@ -68,6 +86,10 @@ class WordSums(dict):
     def total(self, text: str) -> np.ndarray:
         """Summed weights of a text's n-grams, and their number."""
         words, total = text.split(), np.zeros(self.table.shape[1])
+        if long := [w for w in words if len(w) > LONGEST]:
+            words = [w for w in words if len(w) <= LONGEST]
+            for counts in map(ngram_counts, long):
+                total += [*(counts @ self.weights), counts.sum()]
         for at in range(0, len(words), 50_000):
             part = words[at:at + 50_000]
             if len(self) + len(part) > len(self.table):
@@ -131,8 +153,13 @@ def fit(docs: DataFrame) -> tuple[list[tuple[str | None, Voters, slice]], np.nda
     def count(langs, texts):
         rows, of_word = [], Memo(ngram_buckets)
         for t in texts:
-            buckets = [b for word in t.split() for b in of_word[word]]
-            rows.append(np.bincount(buckets, minlength=BUCKETS).astype("<f4").tobytes())
+            words = t.split()
+            buckets = [b for word in words if len(word) <= LONGEST for b in of_word[word]]
+            counts = np.bincount(np.array(buckets, np.int64), minlength=BUCKETS)
+            for word in words:
+                if len(word) > LONGEST:
+                    counts += ngram_counts(word)
+            rows.append(counts.astype("<f4").tobytes())
         return [langs, rows]
 
     found = map_texts(sample, "lang", "text", count, "lang string, counts binary").toPandas()
