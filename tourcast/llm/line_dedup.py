@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
@@ -145,17 +145,16 @@ def _marked(units: Units, batch: pa.RecordBatch) -> list[np.ndarray]:
     return [units.owner[order], units.start[order].astype(np.int32), units.length[order].astype(np.int32), *units.digests(chosen)]
 
 
-def _repeated(rows: DataFrame, digest: list[str]) -> DataFrame:
-    """``rows`` whose ``digest`` stands in several places, with the ``first`` of these.
+def _repeated(rows: DataFrame, digest: list[str], place: Column) -> tuple[DataFrame, str]:
+    """``rows`` whose ``digest`` stands in several places, with the ``first`` of these, and a folder to remove after use.
 
     Digests are counted with a map-side combine and only repeated ones are joined back, so a
     line that a third of all documents share is never gathered in one task.
     """
-    place = F.struct("id", "at")
     # Staged, so that the join deals out both sides itself and can split a frequent digest.
-    first = materialize(rows.groupBy(*digest).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                        .where("first != last").select(*digest, "first"))
-    return rows.join(first, digest)
+    first = stage(rows.groupBy(*digest).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                  .where("first != last").select(*digest, "first"), "first")
+    return rows.join(rows.sparkSession.read.parquet(first), digest), first
 
 
 def repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -166,16 +165,20 @@ def repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     marks = stage(_map_units(docs, min_words, _marks, "id long, at int, mark long"), "marks")
-    found = _repeated(spark.read.parquet(marks), ["mark"]).groupBy("id").agg(F.collect_list("at").alias("found"))
+    # Only whether places differ counts here, and numbers are aggregated without sorting.
+    found, first_marks = _repeated(spark.read.parquet(marks), ["mark"], F.xxhash64("id", "at"))
+    found = found.groupBy("id").agg(F.collect_list("at").alias("found"))
     units = stage(_map_units(docs.join(found, "id"), min_words, _marked, "id long, at int, length int, high long, low long"), "units")
-    remove_staged(spark, marks)
+    remove_staged(spark, marks, first_marks)
     # Where a run overlaps its own first place, as in "no no no", that place stays whole.
     kept = F.when(F.col("first.id") == F.col("id"), F.col("first.at") + F.col("length")).otherwise(0)
+    place = F.struct("id", "at")
+    repeats, first_units = _repeated(spark.read.parquet(units), ["high", "low"], place)
     words = materialize(
-        _repeated(spark.read.parquet(units), ["high", "low"]).where(F.struct("id", "at") != F.col("first"))
+        repeats.where(place != F.col("first"))
         .select("id", F.greatest("at", kept).alias("start"), (F.col("at") + F.col("length")).alias("end"))
         .groupBy(F.col("id").alias(key)).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
-    remove_staged(spark, units)
+    remove_staged(spark, units, first_units)
     return words
 
 
