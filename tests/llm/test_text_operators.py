@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tourcast.llm import language_id, line_dedup, line_quality, packing, piece_lattice, token_counts, token_store, toxicity
+from tourcast.llm import (language_id, line_dedup, line_quality, packing, piece_lattice, queries, token_counts, token_store,
+                          toxicity)
 from tourcast.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -174,6 +175,14 @@ def test_language_of_made_up_texts(spark):
     assert found[900] == found[901] == "und"
 
 
+def test_near_duplicates_keep_documents_without_id_and_drop_copied_rows(spark):
+    other = "Visitors who come in winter find quiet streets, warm kitchens and plenty of time to talk."
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (3, other), (None, "No id was given to this text about the ferry.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in queries.drop_similar(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([rows[0], rows[3], rows[4]], key=str)
+
+
 def test_long_words_count_whole():
     word = "".join(np.random.default_rng(4).choice(list("港口船aéß7-"), 120_000))
     for w in (word, word[:101], word[:language_id.PIECE // 2], "a" * (language_id.PIECE - 2), "a" * (language_id.PIECE - 1), "7" * 200):

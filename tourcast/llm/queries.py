@@ -104,9 +104,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one of least id."""
-    groups = similar_documents.link_similar(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates: the one of least id.
+
+    Of rows equal in id and text one stays.  Documents without an id are not compared with others.
+    """
+    groups = similar_documents.link_similar(docs.where("doc_id IS NOT NULL"))
+    others = groups.where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
