@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcast.llm import (language_id, line_dedup, line_quality, packing, piece_lattice, similar_documents, token_counts,
-                          token_store, toxicity, vector_search)
+from tourcast.llm import (close_vectors, filter_audit, language_id, line_dedup, line_quality, packing, piece_lattice,
+                          similar_documents, token_counts, token_store, toxicity, vector_search)
 from tourcast.session import shared_dir
 from tourcast.tables import read_table
 
@@ -91,6 +91,17 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_documents.link_similar(read_table(spark, tables_dir, "documents"), words=3, percent=90)
 
 
+def close_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of one label linked by a cosine of 0.93."""
+    return close_vectors.link_close(read_table(spark, tables_dir, "embeddings"), cosine=0.93)
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    failures = filter_audit.failures(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return filter_audit.audit_orders(failures)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents not scored as toxic."""
     toxic = _toxicity(spark, docs, tables_dir).where("score >= 0.5").select("doc_id")
