@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tourcast.functions.dates import file_date, to_date_param
 from tourcast.functions.keys import city_from_text
-from tourcast.operators.common import keep_first
+from tourcast.operators.common import keep_first, trim_ws
 from tourcast.operators.listings import drop_junk_rows
 
 GLOBAL = "global"
@@ -31,6 +31,11 @@ def volume_baseline(listings: DataFrame, site: str, before) -> DataFrame:
     return daily.groupBy("city").agg(F.bround(F.avg("_n"), 0).cast("bigint").alias("mean_rows"))
 
 
+def _category(column: str):
+    """Categories compare trimmed and lower-cased."""
+    return F.lower(trim_ws(F.col(column))).alias("category")
+
+
 def audit_completeness(listings: DataFrame, links: DataFrame, baseline: DataFrame, site: str,
                        as_of, percent: int = 15) -> DataFrame:
     """Gaps for ``as_of``: ``(city, 'all')`` for a silent city, else each absent expected category.
@@ -49,9 +54,9 @@ def audit_completeness(listings: DataFrame, links: DataFrame, baseline: DataFram
         (100 * F.col("rows_today") > F.col("mean_rows") * (100 + percent))
         | (100 * F.col("rows_today") < F.col("mean_rows") * (100 - percent))))
     expected = (links.filter((F.col("site") == site) & (F.col("run") == 1))
-                .select(city_from_text(F.col("city")).alias("city"), F.lower("category").alias("category"))
+                .select(city_from_text(F.col("city")).alias("city"), _category("category"))
                 .distinct())
-    present = today.select("city", F.lower("category_raw").alias("category")).distinct()
+    present = today.select("city", _category("category_raw")).distinct()
     missing = (off.join(expected, "city").join(present, ["city", "category"], "left_anti")
                .select("city", "category", "rows_today", "mean_rows"))
     return absent.unionByName(missing)
@@ -61,7 +66,7 @@ def recollection_list(gaps: DataFrame, links: DataFrame, site: str) -> DataFrame
     """Links to collect again: a city gap matches all its links, a category gap its category's."""
     lk = links.filter(F.col("site") == site).select(
         city_from_text(F.col("city")).alias("city"), "link_id", "url",
-        F.lower("category").alias("category"))
+        _category("category"))
     g = gaps.select("city", F.col("category").alias("_gap"),
                     F.when(F.col("category") == "all", F.lit("absent")).otherwise(F.lit("volume")).alias("reason"))
     j = lk.join(g, "city").filter((F.col("_gap") == "all") | (F.col("_gap") == F.col("category")))

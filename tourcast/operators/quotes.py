@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourcast.functions.dates import strict_date, to_date_param
@@ -146,3 +146,24 @@ def missing_quote_dates(due: DataFrame, quotes: DataFrame, as_of) -> DataFrame:
            .select("url", "language", "adults", "travel_date").distinct())
     return wanted.join(got, ["url", "adults", "language", "travel_date"], "left_anti")
 
+
+
+PRICE_SERIES = ("site", "uid", "tour_option", "language", "adults", "travel_date")
+
+
+def price_history(quotes: DataFrame) -> DataFrame:
+    """How the price of each product option for a travel date moved from capture to capture.
+
+    A capture's price is its lowest per person; captures without one count, but changes are counted
+    between priced captures only.
+    """
+    captures = (quotes.where("travel_date IS NOT NULL").groupBy(*PRICE_SERIES, "captured_at")
+                .agg(F.min("price_per_person").alias("price")))
+    earlier = Window.partitionBy(*PRICE_SERIES).orderBy("captured_at").rowsBetween(Window.unboundedPreceding, -1)
+    priced_at = F.when(F.col("price").isNotNull(), F.col("captured_at"))
+    first, latest = F.col("first_price").cast("double"), F.col("latest_price").cast("double")
+    return (captures.withColumn("before", F.last("price", ignorenulls=True).over(earlier)).groupBy(*PRICE_SERIES)
+            .agg(F.count("*").alias("captures"), F.min_by("price", priced_at).alias("first_price"),
+                 F.max_by("price", priced_at).alias("latest_price"), F.min("price").alias("lowest_price"),
+                 F.max("price").alias("highest_price"), F.count_if(F.col("price") != F.col("before")).alias("price_changes"))
+            .withColumn("change_pct", F.when(first == 0, F.lit(0.0)).otherwise(100 * (latest - first) / first)))

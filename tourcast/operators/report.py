@@ -58,6 +58,29 @@ def product_report(clean: DataFrame, keys: Sequence[str] = REQUEST_KEYS) -> Data
     return out
 
 
+def request_series(clean: DataFrame) -> DataFrame:
+    """``request_id, series, day, value``: daily means behind each request's report.
+
+    ``price`` and ``position`` come from primary rows and ``discount`` from reduced rows of any category, for
+    days with a value.  ``reviews`` and ``bookings`` cover every day from the first to the last primary
+    row, NULL where nothing is known; a request without any bookings has no such series.
+    """
+    primary = H.primary_category(clean, REQUEST_KEYS).select(*REQUEST_KEYS, "primary_category")
+    own = F.col("category").eqNullSafe(F.col("primary_category"))
+    daily = (clean.join(primary, list(REQUEST_KEYS)).groupBy("request_id", F.col("snapshot_date").alias("day"))
+             .agg(*[F.avg(F.when(own, F.col(c)).cast("double")).alias(name) for name, c in (
+                 ("price", "price"), ("position", "position"), ("reviews", "review_count"), ("bookings", "booked"))],
+                 F.avg(F.when(F.col("discounted"), F.col("list_price") - F.col("price")).cast("double")).alias("discount")))
+    spans = (daily.where("price IS NOT NULL").groupBy("request_id")
+             .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.max(F.col("bookings").isNotNull()).alias("booked")))
+    calendar = (spans.select("request_id", "booked", F.explode(F.sequence("first", "last")).alias("day"))
+                .join(daily.select("request_id", "day", "reviews", "bookings"), ["request_id", "day"], "left"))
+    keys = ["request_id", "day"]
+    known = daily.unpivot(keys, ["price", "position", "discount"], "series", "value").where("value IS NOT NULL")
+    gapless = calendar.unpivot([*keys, "booked"], ["reviews", "bookings"], "series", "value").where("booked OR series = 'reviews'")
+    return known.unionByName(gapless.drop("booked")).select("request_id", "series", "day", "value")
+
+
 def _symbol(code: Column) -> Column:
     mapping = F.create_map(*[F.lit(x) for kv in CURRENCY_SYMBOLS.items() for x in kv])
     return F.coalesce(F.try_element_at(mapping, code), F.concat(F.coalesce(code, F.lit("")), F.lit(" ")))

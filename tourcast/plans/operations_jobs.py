@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tourcast.operators import audit, billing, listings as L, quotes as Q, registry as R
 from tourcast.operators import subscriptions as S
+from tourcast.session import shared_dir
 from tourcast.sources import layers
 from tourcast.tables import read_table
 
@@ -52,6 +53,20 @@ def run_registry_refresh(spark: SparkSession, registry_path: str, listings: Data
     return new_version
 
 
+def publish_registry(changes: DataFrame, path: str) -> str:
+    """Publish registry rows into the shared product table at ``path``, cleaned, by upsert on ``uid``."""
+    return layers.upsert_table(changes.sparkSession, R.prepare_registry_export(changes), path, ["uid"])
+
+
+def publish_registry_query(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01") -> DataFrame:
+    """The shared product table after the registry and then the changes of ``as_of`` were published."""
+    path = shared_dir(spark, "products")
+    publish_registry(_t(spark, tables_dir, "registry"), path)
+    changes = registry_refresh_query(spark, tables_dir, as_of).where(F.col("last_seen") == F.lit(as_of).cast("date"))
+    publish_registry(changes, path)
+    return layers.read_current(spark, path).select(*R.REGISTRY_COLUMNS)
+
+
 def prepare_registry_export_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.prepare_registry_export(_t(spark, tables_dir, "registry"))
 
@@ -87,6 +102,11 @@ def refine_quotes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.refine_quotes(_t(spark, tables_dir, "quotes_raw"))
 
 
+def forward_price_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each quoted option's price for a travel date moved between captures."""
+    return Q.price_history(Q.refine_quotes(_t(spark, tables_dir, "quotes_raw")))
+
+
 def write_refined_quotes(quotes: DataFrame, path: str) -> None:
     """Land refined quotes by site and capture day; a rerun overwrites only its own days."""
     layers.write_partitions(quotes.withColumn("capture_date", Q.capture_day()), path,

@@ -10,12 +10,18 @@ from tourcast.session import materialize
 from tourcast.tables import read_table
 
 
-def _report_parts(spark: SparkSession, tables_dir: str, as_of: str):
+def _requested(spark: SparkSession, tables_dir: str, as_of: str):
+    """The requests, their listing rows, and the clean history of each."""
     requests = read_table(spark, tables_dir, "report_requests")
     # Only the requested products' rows are staged, never the whole listings.
     rows = materialize(periods.history_for_requests(
         L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True), requests, as_of))
     clean = materialize(H.clean_history(rows, read_table(spark, tables_dir, "links"), RP.REQUEST_KEYS))
+    return requests, rows, clean
+
+
+def _report_parts(spark: SparkSession, tables_dir: str, as_of: str):
+    requests, rows, clean = _requested(spark, tables_dir, as_of)
     report = RP.product_report(clean, RP.REQUEST_KEYS)
     info = periods.open_requests(requests).select("request_id", "viewer", "email", "period", "site", "uid")
     return rows, report, info
@@ -27,6 +33,11 @@ def product_history_report_query(spark: SparkSession, tables_dir: str, as_of: st
     return info.join(report.drop("site", "uid"), "request_id", "left")
 
 
+def report_series_query(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-03") -> DataFrame:
+    """Daily prices, discounts, reviews, bookings and positions of every open request."""
+    return RP.request_series(_requested(spark, tables_dir, as_of)[2])
+
+
 def product_insights_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finding sentences for every product over its whole history."""
     listings = materialize(L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True))

@@ -8,8 +8,10 @@ readers take the newest, so a job never overwrites the table it reads.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,38 +26,76 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str) -> tuple[str | None, int]:
+    """Folder of the newest complete version, if any, and the number of the next one."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
-        if m and status.isDirectory():
-            out.append(int(m.group(1)))
-    return sorted(out)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    numbers = sorted((int(m.group(1)) for m in map(_VERSION.match, names) if m), reverse=True)
+    folders = (f"{path.rstrip('/')}/v{n:06d}" for n in numbers)
+    # A version without its marker was damaged or written by a job that did not end.
+    complete = next((f for f in folders if fs.exists(_fs(spark, f"{f}/_SUCCESS")[1])), None)
+    return complete, numbers[0] + 1 if numbers else 1
 
 
 def has_versions(spark: SparkSession, path: str) -> bool:
-    return bool(_versions(spark, path))
+    return _versions(spark, path)[0] is not None
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    fs, _ = _fs(spark, path)
-    # A version without its marker is one whose write did not end.
-    versions = [v for v in _versions(spark, path) if fs.exists(_fs(spark, f"{path.rstrip('/')}/v{v:06d}/_SUCCESS")[1])]
-    if not versions:
+    """The newest complete version; a table read once stays as it was, whatever is written later."""
+    folder, _ = _versions(spark, path)
+    if folder is None:
         raise FileNotFoundError(f"no complete table version under {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/v{versions[-1]:06d}")
-
-
-def write_version(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the next version of the table at ``path`` and return its folder."""
+    return spark.read.parquet(folder)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder in one step unless ``target`` exists."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(hadoop.Path(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(hadoop.Path(source), hadoop.Path(target), options)
+        return True
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+
+
+def write_version(df: DataFrame, path: str, number: int | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``path`` and return its folder.
+
+    The rows are written aside first and become a version by renaming their folder, so readers see
+    the old version or the new one, and a job that breaks off leaves the table as it was.  With
+    ``number`` the version must be that one; ``FileExistsError`` says that another writer made it.
+    The file system must refuse to rename onto an existing folder, as HDFS does; on local disks two
+    writers within the same instant are not told apart.
+    """
     spark = df.sparkSession
-    versions = _versions(spark, path)
-    target = f"{path.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):06d}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
+    aside = f"{path.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(aside)
+    while True:
+        target = f"{path.rstrip('/')}/v{number or _versions(spark, path)[1]:06d}"
+        if _rename(spark, aside, target):
+            return target
+        if number:
+            fs, made_here = _fs(spark, aside)
+            fs.delete(made_here, True)
+            raise FileExistsError(target)
+
+
+def update_table(spark: SparkSession, path: str, change: Callable[[DataFrame | None], DataFrame]) -> str:
+    """Write ``change(current table)`` as the next version; the table is None before the first one.
+
+    If another writer is faster, the change is made again on that writer's version, so no rows are lost.
+    """
+    while True:
+        folder, number = _versions(spark, path)
+        try:
+            return write_version(change(spark.read.parquet(folder) if folder else None), path, number)
+        except FileExistsError:
+            continue
 
 
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str]) -> str:
@@ -63,11 +103,7 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
 
     Target rows without a matching source row are kept; none is deleted.
     """
-    if has_versions(spark, path):
-        merged = upsert(read_current(spark, path), source, keys)
-    else:
-        merged = source
-    return write_version(merged, path)
+    return update_table(spark, path, lambda table: source if table is None else upsert(table, source, keys))
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
