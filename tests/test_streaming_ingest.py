@@ -1,5 +1,7 @@
 """Incremental ingest: restarts, a replayed landing and a late file give the batch result."""
 
+import os
+
 from tourcast.operators import listings as L
 from tourcast.streaming import ingest
 
@@ -62,3 +64,23 @@ def test_replayed_batch_is_idempotent(spark, scratch):
     process(batch, 0)
     assert rows_of(spark.read.parquet(refined)) == once
     assert spark.read.parquet(seen).count() == 2
+
+
+def test_every_processed_file_is_archived(spark, scratch):
+    landing, state, archive = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/archive"
+
+    def files(folder):
+        root = folder.removeprefix("file:")
+        return sorted(f for _, _, names in os.walk(root) for f in names if f.startswith("part-") or f.startswith("closing"))
+
+    landed = []
+    for day in ("01", "02", "03"):
+        land(raw_rows(spark, [(int(day), f"2024-07-{day}", "Walk", "€10.00", f"2024-07-{day}-Rome-GYG.csv")]), landing)
+        landed = sorted({*landed, *files(landing)})
+        if day == "01":
+            run_once(spark, landing, state, archive)  # stops before its files are archived
+            assert files(landing) == landed
+        else:
+            rows = ingest.ingest_available(spark, landing, state, archive)
+            assert rows.count() == int(day) and files(landing) == []
+            assert [f for f in files(archive) if f.startswith("part-")] == landed

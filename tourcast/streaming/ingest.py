@@ -18,12 +18,16 @@ of everything landed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcast.functions.dates import snapshot_date
 from tourcast.operators import listings as L
 from tourcast.operators.listings import REFINED_COLUMNS
+from tourcast.session import remove_staged, stage
+from tourcast.sources.layers import _fs
 
 RAW_SCHEMA = ("title string, url string, list_price string, sale_price string, rating string, "
               "review_count string, card_text string, snapshot_date string, position string, "
@@ -66,7 +70,7 @@ def ingest_incrementally(spark: SparkSession, landing_path: str, state_path: str
     ``state_path`` holds the stream checkpoint, the seen-rows table, the
     refined table (``refined/``, partitioned by collection day) and the
     quarantine.  Processed input files move to ``archive_path`` once a later
-    batch starts, so those of the last batch stay until then.  Returns the
+    batch starts; ``ingest_available`` also archives those of the last one.  Returns the
     started query; with ``trigger_once`` it processes what is available and
     stops.  ``max_files_per_trigger`` bounds a micro-batch, so a backfill of
     many landed files runs as several batches rather than one.
@@ -84,6 +88,32 @@ def ingest_incrementally(spark: SparkSession, landing_path: str, state_path: str
     return writer.start()
 
 
+def ingest_available(spark: SparkSession, landing_path: str, state_path: str, archive_path: str,
+                     max_files_per_trigger: int | None = 10_000) -> DataFrame:
+    """Refine and archive every file landed so far, and return the refined table.
+
+    The stream archives a batch's files when it starts the next batch.  So after the landed files an
+    empty one follows, which makes a last batch of its own and is removed again.  A run that
+    breaks off leaves files to the next one, which archives them in the same way.
+    """
+    threads = "spark.sql.streaming.fileSource.cleaner.numThreads"
+    before = spark.conf.get(threads)
+    spark.conf.set(threads, "0")  # files are moved before the batch goes on, not beside it
+    try:
+        ingest_incrementally(spark, landing_path, state_path, archive_path, max_files_per_trigger).awaitTermination()
+        aside = stage(spark.createDataFrame([], RAW_SCHEMA).coalesce(1), "closing")
+        fs, source = _fs(spark, aside)
+        file = next(f.getPath() for f in fs.listStatus(source) if f.getPath().getName().endswith(".parquet"))
+        target_fs, target = _fs(spark, f"{landing_path.rstrip('/')}/closing-{uuid.uuid4().hex}.parquet")
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, file, target_fs, target, False, spark._jsc.hadoopConfiguration())
+        remove_staged(spark, aside)
+        ingest_incrementally(spark, landing_path, state_path, archive_path, max_files_per_trigger).awaitTermination()
+        target_fs.delete(target, False)
+    finally:
+        spark.conf.set(threads, before)
+    return refined_table(spark, state_path)
+
+
 def refined_table(spark: SparkSession, state_path: str) -> DataFrame:
     """The refined listings written by :func:`ingest_incrementally`, in the refined column order."""
     return spark.read.parquet(f"{state_path.rstrip('/')}/refined").select(*REFINED_COLUMNS)
