@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 import re
 import zlib
 
@@ -10,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tourcast.llm import (language_id, line_dedup, line_quality, packing, piece_lattice, queries, token_counts, token_store,
-                          toxicity)
+from tourcast.llm import (encoding, language_id, line_dedup, line_quality, packing, piece_lattice, queries, token_counts, token_store,
+                          texts, toxicity)
 from tourcast.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -208,3 +209,24 @@ def test_toxicity_without_labels_or_documents(spark):
     model = toxicity.fit(docs, labels)
     assert all(0 <= r.score <= 1 for r in toxicity.score(docs, model).collect())
     assert toxicity.score(docs.limit(0), model).select(F.count("*")).first()[0] == 0
+
+
+@pytest.mark.parametrize("name, chunks", [("byte_bpe_50k.json", encoding.WITH_SPACE), ("word_bpe_49k.json", encoding.WITHOUT_SPACE)])
+def test_ids_of_random_texts_equal_the_library(monkeypatch, name, chunks):
+    """Capitals that change when lowered, combining marks, white space of all kinds, and marks between chunks."""
+    monkeypatch.setattr(encoding, "PORTION", 200)
+    monkeypatch.setattr(encoding, "REMEMBERED", 20_000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        encoder = encoding.Encoder(file.read(), chunks)
+    rng, parts = random.Random(5), ["a", "B", "İ", "i", "̇", "́", " ", "  ", "\n", "\t", ".", ",", "'s", "ß", "1", "#", "\0", "é", "Σ", "\x1c",
+                                    "\x85", "　", "日本", "<|endoftext|>", "<|endof", "word"]
+    texts = ["", " ", "YENİ BİLGİ.", *["".join(rng.choice(parts) for _ in range(rng.randrange(1, 25))) for _ in range(4000)]]
+    for text, found in zip(texts, encoder.encode_all(iter(texts)), strict=True):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert found == b"".join(i.to_bytes(4, "little") for i in ids), text
+
+
+def test_a_tiny_share_is_not_nothing(spark):
+    """A language with ten billion documents still gives some to learn from."""
+    kept = spark.range(40_000_000).where(texts.in_share(F.col("id"), F.lit(2000 / 10**10))).count()
+    assert 1 <= kept <= 30

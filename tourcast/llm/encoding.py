@@ -1,20 +1,23 @@
 """Token ids of whole texts from a tokenizer file, with repeated chunks encoded once.
 
 Encoders of this kind never join characters across certain places, such as the space before a
-word.  Texts are cut there, and each Python worker keeps the ids of the chunks it met lately.
+word.  Texts are cut there, each Python worker keeps the ids of the chunks it met lately, and new
+chunks are encoded many at a time.
 The result equals encoding the whole text, added tokens inside it included.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tourcast.functions.shipping import ship_by_value, worker_memo
-from tourcast.llm.texts import Memo
 
 ship_by_value(__name__)
 
@@ -22,34 +25,116 @@ WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # Chunks of encoders that put the space before a word into its token, and of those that drop white space.
 WITH_SPACE = f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 WITHOUT_SPACE = f"[^{WHITE}]+"
+SEPARATORS = re.compile("[\x1c-\x1f]").search
 BYTES_PER_ID = 4
 
 
+# What stands between chunks that are encoded in one go: it is one token and never part of a chunk's.
+BETWEEN = {WITH_SPACE: "\n", WITHOUT_SPACE: " \0 "}
+AT_ONCE = 200              # new chunks encoded in one go
+PORTION = 1 << 20          # characters of text taken at a time
+REMEMBERED = 120_000_000   # bytes of chunks and ids in each of two generations
+
+
 class Encoder:
-    """``encode(text)``: the ids as little-endian unsigned 32-bit integers."""
+    """Gives ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: str, chunks: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.marks = added
-        self.split = re.compile(chunks).findall
-        self.ids = Memo(self._ids)
-
-    def _ids(self, chunk: str) -> bytes:
-        if len(chunk) > 1 and chunk[-1] in ".,;:!?" and chunk[:-1].strip(" ").isalpha():
-            return self.ids[chunk[:-1]] + self.ids[chunk[-1]]
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("(" + "|".join(map(re.escape, sorted(self.marks, key=len, reverse=True))) + ")")
+        self.pattern, self.between = re.compile(chunks).findall, BETWEEN[chunks]
+        self.words_only = chunks == WITHOUT_SPACE
+        self.mark = int.from_bytes(self._alone(self.between), "little")
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.size = 0
+
+    def split(self, text: str) -> list[str]:
+        # Only the separators 28 to 31 are white space to Python alone, and splitting its way is faster.
+        return text.split() if self.words_only and not SEPARATORS(text) else self.pattern(text)
+
+    def _alone(self, chunk: str) -> bytes:
         ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
         return b"".join(i.to_bytes(BYTES_PER_ID, "little") for i in ids)
 
-    def encode(self, text: str) -> bytes:
-        if any(mark in text for mark in self.marks):
-            parts = self.added.split(text)
-            return b"".join(self._ids(p) if i % 2 else b"".join(map(self.ids.__getitem__, self.split(p)))
-                            for i, p in enumerate(parts))
-        return b"".join(map(self.ids.__getitem__, self.split(text)))
+    def _together(self, chunks: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([self.between.join(chunks)], add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, "<u4")
+        ends = np.flatnonzero(ids == self.mark) * BYTES_PER_ID
+        if len(ends) != len(chunks) - 1:  # a chunk holds the mark itself
+            return list(map(self._alone, chunks))
+        raw, begin, found = ids.tobytes(), 0, []
+        for end in [*ends.tolist(), len(raw)]:
+            found.append(raw[begin:end])
+            begin = end + BYTES_PER_ID
+        return found
+
+    def _keep(self, chunk: str, ids: bytes) -> None:
+        self.known[chunk] = ids
+        self.size += 150 + len(chunk) + len(ids)
+
+    def _learn(self, chunks: Iterable[str]) -> None:
+        """Adds the ids of ``chunks`` to those known: from the earlier generation, or encoded in groups."""
+        new, alone, tails = {}, [], []
+        for chunk in chunks:
+            ids = self.earlier.get(chunk)
+            if ids is not None:
+                self._keep(chunk, ids)
+                continue
+            # A word's final punctuation is encoded apart, so the word is known without it, too.
+            word = chunk[:-1].lstrip(" ") if chunk[-1] in ".,;:!?" else ""
+            if word.isalpha() and word.lower().isalpha():
+                tails.append(chunk)
+                new |= {c: None for c in (chunk[:-1], chunk[-1]) if c not in self.known}
+            elif chunk.isspace():
+                alone.append(chunk)
+            else:
+                new[chunk] = None
+        new = list(new)
+        for i in range(0, len(new), AT_ONCE):
+            group = new[i:i + AT_ONCE]
+            found = self._together(group)
+            self.known.update(zip(group, found))
+            self.size += 150 * len(group) + sum(map(len, group)) + sum(map(len, found))
+        for chunk in alone:
+            self._keep(chunk, self._alone(chunk))
+        for chunk in tails:
+            self._keep(chunk, self.known[chunk[:-1]] + self.known[chunk[-1]])
+
+    def _portion(self, texts: list[str]) -> Iterator[bytes]:
+        chunks, ends = [], []
+        for text in texts:
+            if any(mark in text for mark in self.marks):
+                for i, part in enumerate(self.added.split(text)):
+                    chunks += [part] if i % 2 else self.split(part)
+            else:
+                chunks += self.split(text)
+            ends.append(len(chunks))
+        if self.size > REMEMBERED:
+            self.known, self.earlier, self.size = {}, self.known, 0
+        ids = list(map(self.known.get, chunks))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        self._learn({chunks[i] for i in missing})
+        for i in missing:
+            ids[i] = self.known[chunks[i]]
+        begin = 0
+        for end in ends:
+            yield b"".join(ids[begin:end])
+            begin = end
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, in order; a few texts are taken at a time."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= PORTION:
+                yield from self._portion(held)
+                held, size = [], 0
+        yield from self._portion(held)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:

@@ -7,6 +7,7 @@ words, so each Python worker keeps the sums of the words it met lately.
 
 from __future__ import annotations
 
+import uuid
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourcast.functions.shipping import ship_by_value, worker_memo
-from tourcast.llm.texts import Memo, map_texts
+from tourcast.llm.texts import Memo, in_share, map_texts
 
 ship_by_value(__name__)
 
@@ -147,8 +148,8 @@ def fit(docs: DataFrame) -> tuple[list[tuple[str | None, Voters, slice]], np.nda
     if not sizes:
         return [], np.zeros((BUCKETS + 1, 0))
     wanted = SAMPLE / len(sizes)
-    shares = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, int(1e6 * min(1, wanted / n)))])
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < shares[F.col("lang")])
+    shares = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, wanted / n)])
+    sample = docs.where(in_share(F.col("doc_id"), shares[F.col("lang")]))
 
     def count(langs, texts):
         rows, of_word = [], Memo(ngram_buckets)
@@ -188,7 +189,7 @@ def identify(docs: DataFrame, model: tuple, key: str = "doc_id", text: str = "te
     steps, weights = model
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(weights)  # of fixed size for a set of languages
-    name = f"language_sums_{id(weights)}_{spark.sparkContext.applicationId}"
+    name = f"language_sums_{uuid.uuid4().hex}"
 
     def rows(keys, texts):
         sums = worker_memo(name, lambda: WordSums(shared.value[:-1]))

@@ -58,7 +58,7 @@ def _pieces(docs: DataFrame, tokenizer: str, key: str, text: str, end_id: int) -
     width = CAPACITY * BYTES_PER_ID
 
     def run(batches):
-        encode, rows = worker_encoder(shared, WITHOUT_SPACE).encode, []
+        encoder, rows = worker_encoder(shared, WITHOUT_SPACE), []
         first = TaskContext.get().partitionId() << 32
 
         def packed():
@@ -73,8 +73,8 @@ def _pieces(docs: DataFrame, tokenizer: str, key: str, text: str, end_id: int) -
             return pa.RecordBatch.from_arrays([c.cast(pa.int64()) for c in columns], names)
 
         for batch in batches:
-            for k, t in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = encode(t or "") + end
+            for k, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(t.as_py() or "" for t in batch.column(1))):
+                ids += end
                 for i, at in enumerate(range(0, len(ids), width)):
                     part = ids[at:at + width]
                     rows.append((k, i, at // BYTES_PER_ID, len(part) // BYTES_PER_ID, zlib.crc32(part)))
@@ -118,17 +118,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     read = spark.read.parquet(pieces)
     member = F.struct(F.col("bin").alias("bin"), F.lit(0).cast("long").alias("at"))
     items = read.where((F.col("offset") == 0) & (F.col("used") < NEARLY_FULL)).select("used", F.array(member).alias("members"))
-    count, done, turn, last = items.count(), [], 0, None
+    count, done, turn, last, size = items.count(), [], 0, None, GROUP
     while count > 1:
-        groups = -(-count // GROUP)
+        groups = -(-count // size)
         path = stage(_packed_again(items, groups, turn), "sequences")
         if last:
             done.append(last)
         packed = spark.read.parquet(path)
         items, before, last, turn = packed.where(F.col("used") < NEARLY_FULL), count, path, turn + 1
         count = items.count()
-        if groups == 1 or count > 0.99 * before:
+        if groups == 1:
             break
+        # Groups get larger, so that in the end all that is left meets in one.
+        size *= 2 if count > 0.9 * before else 1
     # Earlier rounds give their full sequences, the last round all of them.
     full = [spark.read.parquet(p).where(F.col("used") >= NEARLY_FULL) for p in done]
     placed = read.select(key, "piece", "start", "length", "ids_crc32", F.col("bin").alias("sequence_id"), "offset")

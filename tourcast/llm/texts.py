@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +39,11 @@ class Memo(dict):
         return value
 
 
+def in_share(key: Column, share: Column) -> Column:
+    """Whether a hash of ``key`` falls in the given share of all hashes, however small."""
+    return F.xxhash64(key) / F.lit(2.0**64) + 0.5 < share
+
+
 def map_texts(docs: DataFrame, key: str, text: str, rows_of: Callable, schema: str) -> DataFrame:
     """Rows that ``rows_of(keys, texts)`` makes of each Arrow batch of two columns.
 

@@ -82,7 +82,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
     shared, end = share_tokenizer(docs.sparkSession, tokenizer), end_id.to_bytes(BYTES_PER_ID, "little")
 
     def run(batches):
-        encode, part, number = worker_encoder(shared, WITH_SPACE).encode, TaskContext.get().partitionId(), 0
+        encoder, part, number = worker_encoder(shared, WITH_SPACE), TaskContext.get().partitionId(), 0
         keys, lengths, held = [], [], []
 
         def segment():
@@ -94,8 +94,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
 
         open_tokens = 0
         for batch in batches:
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(t.as_py() or "") + end
+            for k, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(t.as_py() or "" for t in batch.column(1))):
+                ids += end
                 keys.append(k)
                 lengths.append(len(ids) // BYTES_PER_ID)
                 held.append(ids)

@@ -10,13 +10,14 @@ after reporting words are summed apart from the rest; a logistic regression weig
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourcast.functions.shipping import ship_by_value, worker_memo
-from tourcast.llm.texts import Memo, map_texts
+from tourcast.llm.texts import Memo, in_share, map_texts
 from tourcast.session import remove_staged, stage
 
 ship_by_value(__name__)
@@ -154,7 +155,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Lexicon, np.ndarray]:
     spark = docs.sparkSession
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     share = TRAINING_DOCUMENTS / max(labels.count(), 1)
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = labels.where(in_share(F.col("doc_id"), F.lit(share)))
     sample = stage(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled")
     labelled = spark.read.parquet(sample)
     staged_terms = stage(_terms(labelled), "terms")
@@ -193,7 +194,7 @@ def score(docs: DataFrame, model: tuple[Lexicon, np.ndarray], key: str = "doc_id
     """``key`` and ``score`` (0 to 1) for every row; null texts count as empty."""
     spark, (lexicon, weights) = docs.sparkSession, model
     shared = spark.sparkContext.broadcast((lexicon.weights, lexicon.usual))  # of bounded size
-    name = f"toxic_weights_{id(model)}_{spark.sparkContext.applicationId}"
+    name = f"toxic_weights_{uuid.uuid4().hex}"
 
     def rows(keys, texts):
         weight_of = worker_memo(name, lambda: Memo(Lexicon(*shared.value).weight))
