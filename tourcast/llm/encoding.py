@@ -25,7 +25,8 @@ WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # Chunks of encoders that put the space before a word into its token, and of those that drop white space.
 WITH_SPACE = f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 WITHOUT_SPACE = f"[^{WHITE}]+"
-SEPARATORS = re.compile("[\x1c-\x1f]").search
+SEPARATORS = re.compile("[\x1c-\x1f]").search  # white space to Python's ``split`` only
+UNUSUAL = re.compile("[\\0\\t\\x0b-\\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
 BYTES_PER_ID = 4
 
 
@@ -48,13 +49,17 @@ class Encoder:
         self.pattern, self.between = re.compile(chunks).findall, BETWEEN[chunks]
         self.words_only = chunks == WITHOUT_SPACE
         self.mark = int.from_bytes(self._alone(self.between), "little")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         self.earlier: dict[str, bytes] = {}
         self.size = 0
 
     def split(self, text: str) -> list[str]:
-        # Only the separators 28 to 31 are white space to Python alone, and splitting its way is faster.
-        return text.split() if self.words_only and not SEPARATORS(text) else self.pattern(text)
+        """The chunks of a text.  Without unusual white space, plain string methods find the same ones faster."""
+        if self.words_only:
+            return self.pattern(text) if SEPARATORS(text) else text.split()
+        if UNUSUAL(text) or any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")):
+            return self.pattern(text)
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
     def _alone(self, chunk: str) -> bytes:
         ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
@@ -114,7 +119,7 @@ class Encoder:
                 chunks += self.split(text)
             ends.append(len(chunks))
         if self.size > REMEMBERED:
-            self.known, self.earlier, self.size = {}, self.known, 0
+            self.known, self.earlier, self.size = {"": b""}, self.known, 0
         ids = list(map(self.known.get, chunks))
         missing = [i for i, found in enumerate(ids) if found is None]
         self._learn({chunks[i] for i in missing})

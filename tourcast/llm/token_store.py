@@ -35,9 +35,10 @@ def encode_levels(ids: np.ndarray) -> list[dict]:
     while True:
         more = ids > 0xFF
         bits = np.packbits(more, bitorder="little")
-        padded = np.zeros(-(-max(len(ids), 1) // RANK_BLOCK) * RANK_BLOCK, bool)
-        padded[:len(ids)] = more
-        ranks = np.cumsum(padded.reshape(-1, RANK_BLOCK).sum(1)) - padded.reshape(-1, RANK_BLOCK).sum(1)
+        padded = np.zeros(-(-max(len(ids), 1) // RANK_BLOCK) * RANK_BLOCK // 8, np.uint8)
+        padded[:len(bits)] = np.bitwise_count(bits)
+        in_block = padded.reshape(-1, RANK_BLOCK // 8).sum(1)
+        ranks = np.cumsum(in_block) - in_block
         levels.append({"codes": ids.astype(np.uint8).tobytes(), "more": bits.tobytes(), "ranks": ranks.astype("<u4").tobytes()})
         ids = ids[more] >> 8
         if not len(ids):
