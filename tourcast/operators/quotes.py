@@ -92,10 +92,10 @@ def expand_closed_days(quotes: DataFrame) -> DataFrame:
 
 
 def refine_quotes(raw: DataFrame) -> DataFrame:
-    """Both sites' quotes in one typed table."""
+    """Both sites' quotes in one typed table; rows that become equal are kept once."""
     gyg = expand_closed_days(refine_total_quotes(raw))
     viator = refine_per_person_quotes(raw)
-    return gyg.unionByName(viator, allowMissingColumns=True).select(*QUOTE_COLUMNS)
+    return gyg.unionByName(viator, allowMissingColumns=True).select(*QUOTE_COLUMNS).distinct()
 
 
 def compact_quotes(raw: DataFrame, day, language: str, adults: int) -> DataFrame:

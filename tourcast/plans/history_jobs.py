@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcast.functions.keys import city_from_text
-from tourcast.operators import alerts, currency, history as H, listings as L, periods, ranking
+from tourcast.operators import alerts, comparisons, currency, history as H, listings as L, periods, ranking
 from tourcast.session import materialize
 from tourcast.tables import read_table
 
@@ -69,12 +69,32 @@ def convert_currency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("ingest_seq", "currency", "price_eur")
 
 
-def market_prices_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly price levels of every site and city in euros."""
+def _euro_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = L.refined(read_table(spark, tables_dir, "listings_raw"), keep_text=True,
                      only=("ingest_seq", "site", "uid", "city", "snapshot_date"))
-    return currency.market_prices(currency.convert_currency(currency.with_currency(rows),
-                                                            read_table(spark, tables_dir, "fx_rates")))
+    return currency.convert_currency(currency.with_currency(rows), read_table(spark, tables_dir, "fx_rates"))
+
+
+def price_parity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tours offered on several sites, each with the cheapest other offer of the month."""
+    return comparisons.price_parity(read_table(spark, tables_dir, "registry"), _euro_prices(spark, tables_dir))
+
+
+def assortment_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tours that entered, returned to or left each site's offer in a city."""
+    rows = L.refined(read_table(spark, tables_dir, "listings_raw"), only=("site", "city", "uid", "snapshot_date"))
+    return comparisons.assortment_changes(rows)
+
+
+def field_gaps_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing fields that could not be read, by site and day, against the usual share."""
+    rows = L.refined(read_table(spark, tables_dir, "listings_raw"), only=("ingest_seq", "site", "snapshot_date", *comparisons.WATCHED_FIELDS))
+    return comparisons.field_gaps(rows)
+
+
+def market_prices_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price levels of every site and city in euros."""
+    return currency.market_prices(_euro_prices(spark, tables_dir))
 
 
 def unknown_symbols_query(spark: SparkSession, tables_dir: str) -> DataFrame:
