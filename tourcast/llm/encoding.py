@@ -34,13 +34,14 @@ BYTES_PER_ID = 4
 BETWEEN = {WITH_SPACE: "\n", WITHOUT_SPACE: " \0 "}
 AT_ONCE = 200              # new chunks encoded in one go
 PORTION = 1 << 20          # characters of text taken at a time
-REMEMBERED = 120_000_000   # bytes of chunks and ids in each of two generations
+REMEMBERED = 120_000_000   # bytes of chunks and ids in each of two generations, if nothing else is asked for
 
 
 class Encoder:
     """Gives ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer_json: str, chunks: str):
+    def __init__(self, tokenizer_json: str, chunks: str, remembered: int | None = None):
+        self.remembered = remembered or REMEMBERED
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -118,7 +119,7 @@ class Encoder:
             else:
                 chunks += self.split(text)
             ends.append(len(chunks))
-        if self.size > REMEMBERED:
+        if self.size > self.remembered:
             self.known, self.earlier, self.size = {"": b""}, self.known, 0
         ids = list(map(self.known.get, chunks))
         missing = [i for i, found in enumerate(ids) if found is None]
@@ -148,6 +149,6 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def worker_encoder(tokenizer: Broadcast, chunks: str) -> Encoder:
+def worker_encoder(tokenizer: Broadcast, chunks: str, remembered: int | None = None) -> Encoder:
     """This worker's encoder for a shared tokenizer."""
-    return worker_memo(f"encoder_{hash((tokenizer.value, chunks))}", lambda: Encoder(tokenizer.value, chunks))
+    return worker_memo(f"encoder_{hash((tokenizer.value, chunks))}", lambda: Encoder(tokenizer.value, chunks, remembered))

@@ -24,6 +24,7 @@ ship_by_value(__name__)
 
 CAPACITY = 4096
 NEARLY_FULL = 4096 - 8  # tokens from which a sequence is done
+REMEMBERED = 40_000_000  # bytes of words and ids that a worker keeps, twice
 BLOCK = 100_000         # pieces packed together inside a partition
 GROUP = 20_000          # sequences packed together in later rounds, on average
 
@@ -58,7 +59,7 @@ def _pieces(docs: DataFrame, tokenizer: str, key: str, text: str, end_id: int) -
     width = CAPACITY * BYTES_PER_ID
 
     def run(batches):
-        encoder, rows = worker_encoder(shared, WITHOUT_SPACE), []
+        encoder, rows = worker_encoder(shared, WITHOUT_SPACE, REMEMBERED), []
         first = TaskContext.get().partitionId() << 32
 
         def packed():

@@ -39,7 +39,7 @@ def shingles(text: str, words: int) -> np.ndarray:
     A-Z are lower-cased; words are separated by space and ``\\t`` to ``\\r``.  A shorter text
     is one shingle, a blank one has none.
     """
-    hashes = worker_memo("word_hashes", lambda: Memo(xxhash.xxh3_64_intdigest))
+    hashes = worker_memo("word_hashes", lambda: Memo(xxhash.xxh3_64_intdigest, half=80_000))
     found = text.encode("utf-8", "surrogatepass").lower().split()
     h = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
     width = min(words, len(h))
@@ -50,13 +50,15 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
 
 
-def parity_bits(hashes: np.ndarray) -> bytes:
+def parity_bits(hashes: np.ndarray, percent: int = 80) -> bytes:
     """One bit per bucket: whether an odd number of hashes falls in it.
 
-    Two bitmaps differ in no more bits than their sets differ in members.  The size is a power
-    of two of at least two bits a member; ``_differing`` folds the larger onto the smaller.
+    Two bitmaps differ in no more bits than their sets differ in members.  Unrelated sets differ in
+    about half of the bits, so five times the bits in which similar ones may differ tell them apart.
+    The size is a power of two; ``_differing`` folds the larger onto the smaller.
     """
-    size = max(64, 1 << (2 * max(len(hashes), 1) - 1).bit_length())
+    allowed = 2 * len(hashes) * (100 - percent) // (100 + percent)
+    size = max(64, 1 << (5 * allowed).bit_length())
     odd = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -102,7 +104,7 @@ def _signatures(docs: DataFrame, key: str, text: str, words: int, percent: int)
                 s_first = s
             ordered = s_first.view(np.int64)
             out.append((k, n, xxhash.xxh3_128_digest(s.tobytes()), ordered,
-                        xxhash.xxh3_128_digest(b"%d:" % n + ordered.tobytes()), parity_bits(s)))
+                        xxhash.xxh3_128_digest(b"%d:" % n + ordered.tobytes()), parity_bits(s, percent)))
         return list(zip(*out)) or [[]] * 6
 
     return stage(map_texts(docs, key, text, sign,

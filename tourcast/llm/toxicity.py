@@ -26,6 +26,7 @@ TRAINING_DOCUMENTS = 10_000  # labelled documents to learn from, at most about s
 LEXICON = 5_000              # terms, at most
 MIN_SURPRISE = 5.5           # standard deviations by which a term must exceed its usual share in toxic texts
 FUZZY_LENGTH = 5             # shorter words must match exactly
+REMEMBERED = 40_000          # words, twice, whose weights a worker keeps, and steps of the automaton
 WINDOW = 8                   # words before a hit that can make it a quotation
 QUOTES = "\"“”„«»"
 REPORTING = frozenset("said says called calls wrote writes quote quoted quotes word words term terms insult "
@@ -78,7 +79,7 @@ class Lexicon:
         for c in word:
             following = self.steps.get((state, c))
             if following is None:
-                if len(self.steps) > 100_000:
+                if len(self.steps) > REMEMBERED:
                     self.steps.clear()
                 following = self.steps[state, c] = self._step(state, c)
             state = following
@@ -197,7 +198,7 @@ def score(docs: DataFrame, model: tuple[Lexicon, np.ndarray], key: str = "doc_id
     name = f"toxic_weights_{uuid.uuid4().hex}"
 
     def rows(keys, texts):
-        weight_of = worker_memo(name, lambda: Memo(Lexicon(*shared.value).weight))
+        weight_of = worker_memo(name, lambda: Memo(Lexicon(*shared.value).weight, half=REMEMBERED))
         x = np.array([features(t, weight_of) for t in texts]).reshape(-1, 3)
         return [keys, 1 / (1 + np.exp(-np.clip(x @ weights[:3] + weights[3], -30, 30)))]
 
