@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
-    "listings_raw", "captured_pages", "quotes_raw", "registry", "links", "progress",
+    "listings_raw", "captured_pages", "older_pages", "quotes_raw", "registry", "links", "progress",
     "subscriptions", "subscription_changes", "plan_lines", "watchlist",
     "report_requests", "fx_rates",
 )
