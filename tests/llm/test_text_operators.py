@@ -134,6 +134,15 @@ def test_pieces_have_the_best_score(spark):
     assert {r.word: r.ids for r in rows} == {w: best(w)[1] for w in words}
 
 
+def test_pieces_are_found_without_shuffling_words(spark):
+    pieces = piece_lattice.piece_table(spark, tokenizer("piece_bpe_32k.model"))
+    rows = [(1, "harbour boats " * 50), (2, "ab" * 50_000), (3, None)]
+    encoded = piece_lattice.encode(spark.createDataFrame(rows, "doc_id long, text string"), pieces)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    found = {r.doc_id: r.text for r in piece_lattice.decode(encoded, pieces).collect()}
+    assert found == {i: t or "" for i, t in rows}
+
+
 def test_repeated_passages_go_and_short_phrases_stay(spark):
     passage = " ".join(f"Sentence number {i} tells of harbour {i} and its {i} boats." for i in range(8))
     rows = [(1, "Good day. " + passage), (2, "Another start here. " + passage + " And a new end."), (3, "Good day. Fine."), (4, None)]
