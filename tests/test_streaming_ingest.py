@@ -84,3 +84,21 @@ def test_every_processed_file_is_archived(spark, scratch):
             rows = ingest.ingest_available(spark, landing, state, archive)
             assert rows.count() == int(day) and files(landing) == []
             assert [f for f in files(archive) if f.startswith("part-")] == landed
+
+
+def test_a_backlog_rebuilds_each_day_once(spark, scratch, monkeypatch):
+    landing, state, archive = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/archive"
+    rebuilds, refined = [], L.refined
+    monkeypatch.setattr(ingest.L, "refined", lambda rows: rebuilds.append(1) or refined(rows))
+
+    def one(seq):
+        return raw_rows(spark, [(seq, "2024-07-01", f"Walk{seq}", "€10.00", f"2024-07-01-City{seq}-GYG.csv")])
+
+    for seq in (1, 2, 3):
+        land(one(seq), landing)
+    assert ingest.ingest_available(spark, landing, state, archive, max_files_per_trigger=1).count() == 3
+    assert len(rebuilds) == 1
+    land(one(4), landing)  # a late file of the same day
+    ingest.ingest_incrementally(spark, landing, state, archive, rebuild=False).awaitTermination()  # breaks off before the rebuild
+    assert ingest.ingest_available(spark, landing, state, archive).count() == 4
+    assert len(rebuilds) == 2

@@ -11,6 +11,9 @@ Every micro-batch is idempotent under replay:
    day so far, and written over that day's refined partition only;
 3. its own rows without a readable day go to the quarantine, once.
 
+``ingest_available`` does step 2 once, after all batches of a backlog, so that files of one day
+in many batches do not rebuild it many times.
+
 So a late file replaces its day with the refinement of every file of that
 day, never only the new rows, and the final table equals a batch refinement
 of everything landed.
@@ -40,31 +43,56 @@ def _day_key(df: DataFrame):
     return F.coalesce(snapshot_date(F.col("snapshot_date")).cast("string"), F.lit(NO_DAY))
 
 
-def _process_batch(spark: SparkSession, seen_path: str, refined_path: str, quarantine_path: str):
+def _rebuild_days(seen: DataFrame, touched: DataFrame, refined_path: str) -> None:
+    """Write the days of the ``touched`` rows anew, each from all its rows in ``seen``."""
+    # Days are folders of the seen table, so finding them reads few small files.
+    days = [r["day"] for r in touched.filter(F.col("day") != NO_DAY).select("day").distinct().collect()]
+    if days:
+        rows = seen.filter(F.col("day").isin(days)).drop("day", "batch_id")
+        (L.refined(rows).select(*REFINED_COLUMNS).hint("rebalance", "snapshot_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
+         .parquet(refined_path))
+
+
+def _seen_rows(spark: SparkSession, seen_path: str) -> DataFrame:
+    return spark.read.schema(f"{RAW_SCHEMA}, day string, batch_id int").parquet(seen_path)
+
+
+def _process_batch(spark: SparkSession, seen_path: str, refined_path: str, quarantine_path: str, rebuild: bool = True):
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[c.split()[0] for c in RAW_SCHEMA.split(", ")])
         staged = rows.withColumn("day", _day_key(rows)).withColumn("batch_id", F.lit(batch_id))
         (staged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(seen_path))
-        seen_all = spark.read.schema(f"{RAW_SCHEMA}, day string, batch_id int").parquet(seen_path)
-        # The days this batch touched, read back from its own seen partitions
-        # (a few small files) rather than by scanning the batch's input again.
-        own = seen_all.filter(F.col("batch_id") == batch_id)
+        # The batch's rows are read back from its own seen partitions rather than by scanning its input again.
+        seen = _seen_rows(spark, seen_path)
+        own = seen.filter(F.col("batch_id") == batch_id)
         (L.refine_listings(own.filter(F.col("day") == NO_DAY).drop("day", "batch_id"))[1]
          .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
-        days = [r["day"] for r in own.filter(F.col("day") != NO_DAY).select("day").distinct().collect()]
-        if not days:
-            return
-        seen = seen_all.filter(F.col("day").isin(days)).drop("day", "batch_id")
-        (L.refined(seen).select(*REFINED_COLUMNS).hint("rebalance", "snapshot_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
-         .parquet(refined_path))
+        if rebuild:
+            _rebuild_days(seen, own, refined_path)
     return run
 
 
+def _rebuild_waiting_days(spark: SparkSession, state_path: str) -> None:
+    """Rebuild every day that got rows since the last call, and note the batches covered.
+
+    A run that breaks off before the note leaves the same days to the next one.
+    """
+    base = state_path.rstrip("/")
+    fs, noted = _fs(spark, f"{base}/rebuilt")
+    done = spark.read.schema("batch_id int").parquet(f"{base}/rebuilt").agg(F.max("batch_id")).first()[0] if fs.exists(noted) else None
+    seen = _seen_rows(spark, f"{base}/seen")
+    waiting = seen.filter(F.col("batch_id") > (-1 if done is None else done))
+    last = waiting.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        _rebuild_days(seen, waiting, f"{base}/refined")
+        spark.range(1).select(F.lit(last).alias("batch_id")).write.mode("append").parquet(f"{base}/rebuilt")
+
+
 def ingest_incrementally(spark: SparkSession, landing_path: str, state_path: str, archive_path: str,
-                         max_files_per_trigger: int | None = 10_000, trigger_once: bool = True):
+                         max_files_per_trigger: int | None = 10_000, trigger_once: bool = True, rebuild: bool = True):
     """Refine every file landed under ``landing_path`` that has not been refined yet.
 
     ``state_path`` holds the stream checkpoint, the seen-rows table, the
@@ -73,7 +101,8 @@ def ingest_incrementally(spark: SparkSession, landing_path: str, state_path: str
     batch starts; ``ingest_available`` also archives those of the last one.  Returns the
     started query; with ``trigger_once`` it processes what is available and
     stops.  ``max_files_per_trigger`` bounds a micro-batch, so a backfill of
-    many landed files runs as several batches rather than one.
+    many landed files runs as several batches rather than one.  Each batch rebuilds
+    the days it touches, or with ``rebuild=False`` only stores its rows for a later rebuild.
     """
     base = state_path.rstrip("/")
     stream = (spark.readStream.schema(RAW_SCHEMA).option("cleanSource", "archive")
@@ -82,7 +111,7 @@ def ingest_incrementally(spark: SparkSession, landing_path: str, state_path: str
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
     source = stream.parquet(landing_path)
     writer = (source.writeStream.foreachBatch(_process_batch(spark, f"{base}/seen", f"{base}/refined",
-                                                             f"{base}/quarantine"))
+                                                             f"{base}/quarantine", rebuild))
               .option("checkpointLocation", f"{base}/checkpoint"))
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -92,6 +121,7 @@ def ingest_available(spark: SparkSession, landing_path: str, state_path: str, ar
                      max_files_per_trigger: int | None = 10_000) -> DataFrame:
     """Refine and archive every file landed so far, and return the refined table.
 
+    However many batches the files take, each day they touch is rebuilt once, after the last batch.
     The stream archives a batch's files when it starts the next batch.  So after the landed files an
     empty one follows, which makes a last batch of its own and is removed again.  A run that
     breaks off leaves files to the next one, which archives them in the same way.
@@ -100,17 +130,18 @@ def ingest_available(spark: SparkSession, landing_path: str, state_path: str, ar
     before = spark.conf.get(threads)
     spark.conf.set(threads, "0")  # files are moved before the batch goes on, not beside it
     try:
-        ingest_incrementally(spark, landing_path, state_path, archive_path, max_files_per_trigger).awaitTermination()
+        ingest_incrementally(spark, landing_path, state_path, archive_path, max_files_per_trigger, rebuild=False).awaitTermination()
         aside = stage(spark.createDataFrame([], RAW_SCHEMA).coalesce(1), "closing")
         fs, source = _fs(spark, aside)
         file = next(f.getPath() for f in fs.listStatus(source) if f.getPath().getName().endswith(".parquet"))
         target_fs, target = _fs(spark, f"{landing_path.rstrip('/')}/closing-{uuid.uuid4().hex}.parquet")
         spark._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, file, target_fs, target, False, spark._jsc.hadoopConfiguration())
         remove_staged(spark, aside)
-        ingest_incrementally(spark, landing_path, state_path, archive_path, max_files_per_trigger).awaitTermination()
+        ingest_incrementally(spark, landing_path, state_path, archive_path, max_files_per_trigger, rebuild=False).awaitTermination()
         target_fs.delete(target, False)
     finally:
         spark.conf.set(threads, before)
+    _rebuild_waiting_days(spark, state_path)
     return refined_table(spark, state_path)
 
 
