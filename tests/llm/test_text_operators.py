@@ -143,6 +143,13 @@ def test_pieces_are_found_without_shuffling_words(spark):
     assert found == {i: t or "" for i, t in rows}
 
 
+def test_repeated_rows_have_pieces_of_their_own(spark):
+    pieces = piece_lattice.piece_table(spark, tokenizer("piece_bpe_32k.model"))
+    rows = [(1, "two boats"), (1, "two boats"), (2, "two boats")]
+    found = [r.ids for r in piece_lattice.encode(spark.createDataFrame(rows, "doc_id long, text string"), pieces).collect()]
+    assert found[0] and found == [found[0]] * 3
+
+
 def test_repeated_passages_go_and_short_phrases_stay(spark):
     passage = " ".join(f"Sentence number {i} tells of harbour {i} and its {i} boats." for i in range(8))
     rows = [(1, "Good day. " + passage), (2, "Another start here. " + passage + " And a new end."), (3, "Good day. Fine."), (4, None)]
