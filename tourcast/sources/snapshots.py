@@ -2,19 +2,24 @@
 
 Day files are named ``<yyyy-MM-dd>-<City>-<Site>.csv`` and carry one of
 several column layouts, named by their header.  All files are read in one
-pass with a wide positional schema; each file's header line (read with the
-text source) maps positions to column names, so files of every layout are
-read together and stacked by name.  City and site come from the file name.
+pass with a wide positional schema; the first row of each file maps positions
+to column names, so files of every layout are read together and stacked by
+name.  City and site come from the file name.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcast.functions.dates import file_date
+from tourcast.functions.shipping import ship_by_value
 from tourcast.session import materialize
 
+ship_by_value(__name__)
+
 # Header names used in landed files, and the column each one fills.
 HEADER_NAMES = {
     "Tytul": "title", "Tytul URL": "url", "Tytul Url": "url", "Cena": "list_price",
@@ -28,6 +33,8 @@ RAW_COLUMNS = ("title", "url", "list_price", "sale_price", "rating", "review_cou
                "source_file", "ingest_seq")
 FILE_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})-([^/]+)-([A-Za-z]+)\.csv"
 WIDTH = 24
+TASKS_PER_CORE = 8
+PARSER_BUFFER = 1 << 16  # characters; the usual 1 << 20 are allotted anew for every small file
 # Read a landing folder as one root, recursing into it: listing thousands of
 # files as separate root paths would start one listing task per file.
 FOLDER_SCAN = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -37,6 +44,36 @@ def _wide_schema() -> str:
     return ", ".join(f"_c{i} string" for i in range(WIDTH))
 
 
+def _stack_by_name(batches):
+    """Rows of day files, in file order, with their columns picked by each file's first row.
+
+    A file's rows come one after the other and may span batches.
+    """
+    wanted = [c for c in dict.fromkeys(HEADER_NAMES.values()) if c != "city"]
+    target = pa.schema([(c, pa.string()) for c in [*wanted, "_file"]])
+    file, layout = None, ()
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        files = batch.column("_file")
+        changes = pc.indices_nonzero(pc.not_equal(files.slice(1), files.slice(0, len(files) - 1))).to_pylist()
+        begins = [0, *[i + 1 for i in changes]]
+        firsts = batch.take(pa.array(begins)).to_pylist()
+        rows: dict[tuple, list[int]] = {}
+        for begin, end, first in zip(begins, [*begins[1:], batch.num_rows], firsts):
+            if first["_file"] != file:
+                file, begin = first.pop("_file"), begin + 1
+                layout = tuple((name or "").strip("\ufeff") for name in first.values())
+            rows.setdefault(layout, []).extend(range(begin, end))
+        for names, places in rows.items():
+            part = batch.take(pa.array(places, pa.int64()))
+            columns = []
+            for column in wanted:
+                found = [part.column(names.index(n)) for n, c in HEADER_NAMES.items() if c == column and n in names]
+                columns.append(pc.coalesce(*found) if found else pa.nulls(len(places), pa.string()))
+            yield pa.RecordBatch.from_arrays([*columns, part.column("_file")], schema=target)
+
+
 def read_snapshots(spark: SparkSession, path: str, day: str | None = None, escape: str = '"') -> DataFrame:
     """All rows of the day files under the folder ``path`` (optionally one ``day``), stacked by column name.
 
@@ -44,37 +81,23 @@ def read_snapshots(spark: SparkSession, path: str, day: str | None = None, escap
     absent, ``site`` come from the file name.  Quotes inside quoted fields
     are doubled, as pandas writes them (``escape``).
     """
-    data = (spark.read.schema(_wide_schema()).option("header", True).option("multiLine", True)
-            .option("escape", escape).option("mode", "PERMISSIVE").options(**FOLDER_SCAN).csv(path)
-            .withColumn("_file", F.col("_metadata.file_path")))
-    lines = (spark.read.options(**FOLDER_SCAN).text(path).withColumn("_file", F.col("_metadata.file_path"))
-             .withColumn("_line", F.regexp_replace("value", '"', "")))
-    headers = (lines.filter(F.col("_line").startswith("Tytul,") & ~F.col("_line").rlike(",[0-9]+$"))
-               .groupBy("_file").agg(F.min("_line").alias("_header")))
-    joined = data.join(headers, "_file", "left")
-    names = F.split(F.col("_header"), ",")
-    values = F.array(*[F.col(f"_c{i}") for i in range(WIDTH)])
-
-    def pick(target):
-        out = None
-        for raw_name, col in HEADER_NAMES.items():
-            if col != target:
-                continue
-            pos = F.array_position(names, raw_name).cast("int")
-            got = F.when(pos > 0, F.try_element_at(values, pos))
-            out = got if out is None else F.coalesce(out, got)
-        return out if out is not None else F.lit(None).cast("string")
-
+    # With multiLine no file is split, so a task meets a file's first row before its others.
+    data = (spark.read.schema(_wide_schema()).option("header", False).option("multiLine", True)
+            .option("escape", escape).option("mode", "PERMISSIVE").option("inputBufferSize", PARSER_BUFFER)
+            .options(**FOLDER_SCAN).csv(path).withColumn("_file", F.col("_metadata.file_path")))
     name = F.regexp_extract(F.col("_file"), FILE_NAME, 0)
-    out = joined.select(
-        *[pick(c).alias(c) for c in RAW_COLUMNS if c not in ("source_file", "city", "site", "ingest_seq")],
-        F.coalesce(pick("site"), F.regexp_extract(F.col("_file"), FILE_NAME, 3)).alias("site"),
+    if day:
+        data = data.filter(file_date(name) == F.lit(day).cast("date"))
+    columns = [c for c in dict.fromkeys(HEADER_NAMES.values()) if c != "city"]
+    # A scan of many small files has thousands of tiny tasks; each would start Python anew.
+    data = data.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    rows = data.mapInArrow(_stack_by_name, ", ".join(f"{c} string" for c in [*columns, "_file"]))
+    return rows.select(
+        *[c for c in columns if c not in ("site", "ingest_seq")],
+        F.coalesce("site", F.regexp_extract(F.col("_file"), FILE_NAME, 3)).alias("site"),
         F.regexp_extract(F.col("_file"), FILE_NAME, 2).alias("city"),
         name.alias("source_file"),
-        pick("ingest_seq").try_cast("bigint").alias("ingest_seq"))
-    if day:
-        out = out.filter(file_date(F.col("source_file")) == F.lit(day).cast("date"))
-    return out.select(*RAW_COLUMNS)
+        F.col("ingest_seq").try_cast("bigint").alias("ingest_seq")).select(*RAW_COLUMNS)
 
 
 def read_dirty_csv(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
