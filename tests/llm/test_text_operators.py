@@ -227,6 +227,16 @@ def test_toxicity_without_labels_or_documents(spark):
     assert toxicity.score(docs.limit(0), model).select(F.count("*")).first()[0] == 0
 
 
+def test_words_of_plain_letters_skip_normalising():
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = encoding.Encoder(file.read(), encoding.WITHOUT_SPACE)
+    library, encoder._together = encoder.tokenizer, None  # which normalises
+    rng, letters = random.Random(6), [chr(c) for c in range(256) if encoding.PLAIN(chr(c))]
+    words = ["Harbour", "école", "Straße", "ÀÉÞ", *["".join(rng.choices(letters, k=rng.randrange(1, 12))) for _ in range(3000)]]
+    (found,) = encoder.encode_all([" ".join(words)])
+    assert np.frombuffer(found, "<u4").tolist() == library.encode(" ".join(words), add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name, chunks", [("byte_bpe_50k.json", encoding.WITH_SPACE), ("word_bpe_49k.json", encoding.WITHOUT_SPACE)])
 def test_ids_of_random_texts_equal_the_library(monkeypatch, name, chunks):
     """Capitals that change when lowered, combining marks, white space of all kinds, and marks between chunks."""
