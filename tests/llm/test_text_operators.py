@@ -237,6 +237,12 @@ def test_words_of_plain_letters_skip_normalising():
     assert np.frombuffer(found, "<u4").tolist() == library.encode(" ".join(words), add_special_tokens=False).ids
 
 
+def test_texts_are_cut_once_when_the_result_is_filtered(spark):
+    docs = spark.createDataFrame([(1, PROSE, 92)], "doc_id long, text string, n_chars int")
+    plan = queries.drop_repeats(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("name, chunks", [("byte_bpe_50k.json", encoding.WITH_SPACE), ("word_bpe_49k.json", encoding.WITHOUT_SPACE)])
 def test_ids_of_random_texts_equal_the_library(monkeypatch, name, chunks):
     """Capitals that change when lowered, combining marks, white space of all kinds, and marks between chunks."""
