@@ -72,3 +72,10 @@ def test_vectors_found_and_ties_ordered(spark):
         order = sorted((i for i in range(400) if i != 20 * q), key=lambda i: (-round(products[q, i], 9), i))[:10]
         assert [r.vec_id for r in found if r.query_id == 20 * q] == order
     assert len(found) == 200
+
+
+def test_members_already_joined_need_one_more_pair_not_one_each():
+    """Two groups of copies that meet under a further shingle are joined by a single pair."""
+    bits = similar_documents.parity_bits(np.arange(100, dtype=np.uint64))
+    rows = [(100, i, 0, i % 2, [], bits) for i in range(60)]
+    assert len(list(similar_documents._may_link(rows, False, 80, 0))) == 1
