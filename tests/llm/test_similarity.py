@@ -79,3 +79,11 @@ def test_members_already_joined_need_one_more_pair_not_one_each():
     bits = similar_documents.parity_bits(np.arange(100, dtype=np.uint64))
     rows = [(100, i, 0, i % 2, [], bits) for i in range(60)]
     assert len(list(similar_documents._may_link(rows, False, 80, 0))) == 1
+
+
+def test_shingles_shared_by_the_same_groups_count_once(spark):
+    met = {1: (10, 20), 2: (10, 20), 3: (10, 20, 30), 4: (20, 30), 5: (10, 20)}
+    places = spark.createDataFrame([(t, h, len(heads)) for t, heads in met.items() for h in heads],
+                                   "token long, head long, members long")
+    left = {(r.token, r["head"]) for r in similar_documents._distinct_places(places).collect()}
+    assert left == {(t, h) for t in (1, 3, 4) for h in met[t]}
